@@ -67,7 +67,8 @@ def list_state_as_of(feed: DataFrame, as_of: datetime) -> DataFrame:
     return list_state(feed.filter(F.col("received_at") < timestamp_utc(as_of)))
 
 
-def _status_counts(status: Column = F.col("status")) -> list[Column]:
+def _status_counts() -> list[Column]:
+    status = F.col("status")
     return [F.count(F.when(status == s, 1)).alias(c) for s, c in STATUS_COLUMNS.items()]
 
 

@@ -159,3 +159,10 @@ def title_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return validation.drop_file_audit(title_rows(spark, folder))
+
+
+def catalogue_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole report job into a fresh output folder of this run."""
+    from tagtally.plans.reports import run_reports
+    from tagtally.session import new_run_folder
+    return run_reports(spark, title_rows(spark, folder), new_run_folder(spark, "reports"), PIVOT)

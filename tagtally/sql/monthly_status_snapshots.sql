@@ -4,7 +4,7 @@ WITH months AS (
 ),
 snap AS (
     SELECT mo.m, f.anime_id, f.status,
-           row_number() OVER (PARTITION BY mo.m, f.user_id, f.anime_id ORDER BY f.updated_at DESC, f.update_id DESC) AS rn
+           row_number() OVER (PARTITION BY mo.m, f.user_id, f.anime_id ORDER BY f.updated_at DESC, f.update_id DESC, f.status DESC NULLS LAST) AS rn
     FROM months mo JOIN feed_clean f ON timezone('UTC', f.updated_at) < mo.m + INTERVAL 1 MONTH
 )
 SELECT CAST(m AS DATE) AS month, anime_id, count(*) AS n_entries,
