@@ -166,3 +166,8 @@ def catalogue_report_run(spark: SparkSession, folder: str) -> DataFrame:
     from tagtally.plans.reports import run_reports
     from tagtally.session import new_run_folder
     return run_reports(spark, title_rows(spark, folder), new_run_folder(spark, "reports"), PIVOT)
+
+
+def title_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    from tagtally.operators.models import title_score_model as fit_and_score
+    return fit_and_score(current(spark, folder))

@@ -113,3 +113,13 @@ def title_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.csv_file_audit(lines(spark, folder))
+
+
+def co_watched_titles(spark: SparkSession, folder: str) -> DataFrame:
+    from tagtally.operators.cowatch import co_watched_titles as build
+    return build(state(spark, folder))
+
+
+def user_title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from tagtally.operators.models import user_title_recommendations as recommend
+    return recommend(state(spark, folder))
