@@ -7,6 +7,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -37,25 +39,33 @@ def title_features(catalogue: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
         F.when(F.col("score") != 0, F.col("score").cast("double")).alias("score"))
 
 
-def title_score_model(catalogue: DataFrame, holdout: float = 0.2, reg: float = 0.05) -> DataFrame:
-    """Fit a regularised linear model of score on title features over the
-    training titles and score every title: held-out titles measure accuracy,
-    titles without a score get a predicted one.
+def title_score_model(catalogue: DataFrame, holdout: float = 0.2,
+                      regs: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0, 10.0), seed: int = 7) -> DataFrame:
+    """Fit a ridge regression of score on title features over the training
+    titles, choosing the penalty on a validation split of them, and score every
+    title: held-out titles measure accuracy, titles without a score get a
+    predicted one. With little signal the chosen penalty shrinks predictions
+    toward the training mean.
 
     Returns item_id, split ('train', 'test' or 'unscored'), score, prediction.
     """
     data = title_features(catalogue)
     data = data.withColumn("split", F.when(F.col("score").isNull(), "unscored")
                            .when(holdout_split("item_id", holdout), "test").otherwise("train"))
+    regression = LinearRegression(featuresCol="features", labelCol="score", elasticNetParam=0.0)
     stages = [
         CountVectorizer(inputCol="tag_set", outputCol="tag_vec", minDF=1.0, binary=True),
         StringIndexer(inputCol="source_text", outputCol="source_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["source_idx"], outputCols=["source_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["tag_vec", "source_vec", "log_episodes", "episodes_unknown",
                                    *[f"log_{c}" for c in COUNT_FEATURES]], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="score", regParam=reg, elasticNetParam=0.0),
+        regression,
     ]
-    model = Pipeline(stages=stages).fit(data.filter(F.col("split") == "train"))
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(regs)).build(),
+        evaluator=RegressionEvaluator(labelCol="score", metricName="rmse"), trainRatio=0.75, seed=seed)
+    model = search.fit(data.filter(F.col("split") == "train")).bestModel
     return model.transform(data).select("item_id", "split", "score", F.col("prediction").cast("double"))
 
 
