@@ -15,8 +15,6 @@ grows with the heavy rows so each task's input stays bounded.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,7 +46,7 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": s.astype(np.int64)})
 
 
-def shared_completions(completed: DataFrame, light_limit: int = 200,
+def shared_completions(completed: DataFrame, light_limit: int = 1000,
                        heavy_rows_per_block: int = 2_000_000) -> DataFrame:
     """Unordered title pairs (a < b) with their number of shared users, from
     distinct (user_id, anime_id) completions."""
@@ -63,12 +61,11 @@ def shared_completions(completed: DataFrame, light_limit: int = 200,
     light_pairs = lists.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b") \
         .agg(F.count(F.lit(1)).alias("shared"))
 
-    heavy_rows = heavy.count()
-    if heavy_rows == 0:
-        return light_pairs
-    n_blocks = max(1, math.ceil(heavy_rows / heavy_rows_per_block))
-    block = F.pmod(F.xxhash64("anime_id"), F.lit(n_blocks)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    # Number of title blocks, from the heavy row count (a scalar subquery).
+    n_blocks = heavy.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(heavy_rows_per_block)))
+                            .cast("int")).scalar()
+    block = F.pmod(F.xxhash64("anime_id"), n_blocks.cast("long")).cast("int")
+    others = F.sequence(F.lit(0), n_blocks - 1)
     spread = (heavy.withColumn("block", block)
               .select("user_id", "anime_id", "block", F.explode(others).alias("other"))
               .select("user_id", "anime_id", "block", F.least("block", "other").alias("p"),
@@ -77,7 +74,7 @@ def shared_completions(completed: DataFrame, light_limit: int = 200,
     return light_pairs.unionByName(heavy_pairs).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def co_watched_titles(state: DataFrame, k: int = 10, light_limit: int = 200) -> DataFrame:
+def co_watched_titles(state: DataFrame, k: int = 10, light_limit: int = 1000) -> DataFrame:
     """For each title, the k other titles most often completed by the same
     users (ties by ascending id), from the current list state."""
     completed = state.filter(F.col("status") == "Completed").select("user_id", "anime_id").distinct()

@@ -8,9 +8,7 @@ released. Rerunning with the same output folder replaces every table.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.operators import catalogue as cat
@@ -20,15 +18,19 @@ from tagtally.plans.tables import write_table
 RANKING_TABLES = {"score": "by_score", "count": "by_count", "views": "by_views", "composite": "by_composite"}
 
 
-def _write_rankings(stats: DataFrame, prefix: str, out: str) -> list[str]:
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` and return its row count, observed during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return int(seen.get["n"])
+
+
+def _write_rankings(stats: DataFrame, prefix: str, out: str) -> dict[str, int]:
     rankings = tags.tag_rankings(stats).persist()
     try:
-        names = []
-        for ranking, suffix in RANKING_TABLES.items():
-            name = f"{prefix}_{suffix}"
-            write_table(rankings.filter(F.col("ranking") == ranking).drop("ranking"), f"{out}/{name}")
-            names.append(name)
-        return names
+        return {f"{prefix}_{suffix}": _write_counted(rankings.filter(F.col("ranking") == ranking).drop("ranking"),
+                                                     f"{out}/{prefix}_{suffix}")
+                for ranking, suffix in RANKING_TABLES.items()}
     finally:
         rankings.unpersist()
 
@@ -38,14 +40,11 @@ def run_reports(spark: SparkSession, title_rows: DataFrame, out: str, pivot: str
     """Write the current catalogue and the eleven reports under ``out``;
     return one row per report with its row count."""
     current = write_table(cat.current_catalogue(cat.ingest_catalogue(title_rows)), f"{out}/current_catalogue")
-    written = []
-    for name, df in (("top_items", items.top_items(current, k)),
-                     ("score_by_episode_bucket", groups.score_by_episode_bucket(current)),
-                     ("score_by_source", groups.score_by_source(current))):
-        write_table(df, f"{out}/{name}")
-        written.append(name)
-    written += _write_rankings(tags.tag_stats(current), "top_tags", out)
-    written += _write_rankings(tags.cotag_stats(current, pivot), "top_cotags", out)
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(F.lit(name).alias("report"), "n_rows") for name in written]
-    return reduce(DataFrame.unionByName, counts)
+    counts = {name: _write_counted(df, f"{out}/{name}") for name, df in (
+        ("top_items", items.top_items(current, k)),
+        ("score_by_episode_bucket", groups.score_by_episode_bucket(current)),
+        ("score_by_source", groups.score_by_source(current)))}
+    counts.update(_write_rankings(tags.tag_stats(current), "top_tags", out))
+    counts.update(_write_rankings(tags.cotag_stats(current, pivot), "top_cotags", out))
+    # Eleven (name, count) pairs: the job's own summary, not table data.
+    return spark.createDataFrame(list(counts.items()), "report string, n_rows bigint")
