@@ -2,12 +2,15 @@
 
 The current catalogue is written first and read back, so every report starts
 from a stored table instead of re-running the ingest. Each ranking family is
-computed once, kept in memory while its four tables are written, then
-released. Rerunning with the same output folder replaces every table.
+computed once and kept in memory while its four tables are written; the
+eleven writes run as concurrent jobs and their row counts are observed during
+the writes. Rerunning with the same output folder replaces every table.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +28,31 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(seen.get["n"])
 
 
-def _write_rankings(stats: DataFrame, prefix: str, out: str) -> dict[str, int]:
+def _rankings(stats: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     rankings = tags.tag_rankings(stats).persist()
-    try:
-        return {f"{prefix}_{suffix}": _write_counted(rankings.filter(F.col("ranking") == ranking).drop("ranking"),
-                                                     f"{out}/{prefix}_{suffix}")
-                for ranking, suffix in RANKING_TABLES.items()}
-    finally:
-        rankings.unpersist()
+    return rankings, {f"{prefix}_{suffix}": rankings.filter(F.col("ranking") == ranking).drop("ranking")
+                      for ranking, suffix in RANKING_TABLES.items()}
 
 
 def run_reports(spark: SparkSession, title_rows: DataFrame, out: str, pivot: str = "Comedy",
-                k: int = 10) -> DataFrame:
+                k: int = 10, parallel_writes: int = 4) -> DataFrame:
     """Write the current catalogue and the eleven reports under ``out``;
-    return one row per report with its row count."""
+    return one row per report with its row count.
+
+    The reports are independent once the current catalogue is stored, so
+    their writes are submitted as concurrent Spark jobs."""
     current = write_table(cat.current_catalogue(cat.ingest_catalogue(title_rows)), f"{out}/current_catalogue")
-    counts = {name: _write_counted(df, f"{out}/{name}") for name, df in (
-        ("top_items", items.top_items(current, k)),
-        ("score_by_episode_bucket", groups.score_by_episode_bucket(current)),
-        ("score_by_source", groups.score_by_source(current)))}
-    counts.update(_write_rankings(tags.tag_stats(current), "top_tags", out))
-    counts.update(_write_rankings(tags.cotag_stats(current, pivot), "top_cotags", out))
+    tag_cache, tag_tables = _rankings(tags.tag_stats(current), "top_tags")
+    cotag_cache, cotag_tables = _rankings(tags.cotag_stats(current, pivot), "top_cotags")
+    tables = {"top_items": items.top_items(current, k),
+              "score_by_episode_bucket": groups.score_by_episode_bucket(current),
+              "score_by_source": groups.score_by_source(current), **tag_tables, **cotag_tables}
+    try:
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            futures = {name: pool.submit(_write_counted, df, f"{out}/{name}") for name, df in tables.items()}
+            counts = {name: f.result() for name, f in futures.items()}
+    finally:
+        tag_cache.unpersist()
+        cotag_cache.unpersist()
     # Eleven (name, count) pairs: the job's own summary, not table data.
     return spark.createDataFrame(list(counts.items()), "report string, n_rows bigint")
