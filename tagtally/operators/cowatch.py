@@ -7,10 +7,12 @@ Users are split by list length. A light user (at most ``light_limit``
 completions) contributes its pairs directly: their number is bounded by
 ``light_limit`` squared per user and they are counted map-side before the
 shuffle. Heavy users, such as bulk importers whose list spans most of the
-catalogue, never have their pairs enumerated: titles are cut into blocks, and
-for each pair of blocks one task multiplies the heavy-user incidence matrices
-of the two blocks (``X_p^T X_q``, a dense numpy product). The number of blocks
-grows with the heavy rows so each task's input stays bounded.
+catalogue, never have their pairs enumerated: titles are cut into blocks and
+heavy users into chunks, and for each pair of title blocks and each user chunk
+one task multiplies the incidence matrices of the two blocks (``X_p^T X_q``,
+a dense numpy product); Spark sums the partial products over user chunks. The
+numbers of blocks and chunks grow with the distinct heavy titles and users, so
+every task's matrices stay within ``titles_per_block`` x ``users_per_chunk``.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def shared_completions(completed: DataFrame, light_limit: int = 1000,
-                       heavy_rows_per_block: int = 2_000_000) -> DataFrame:
+                       titles_per_block: int = 2048, users_per_chunk: int = 2048) -> DataFrame:
     """Unordered title pairs (a < b) with their number of shared users, from
     distinct (user_id, anime_id) completions."""
     sizes = completed.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -61,16 +63,18 @@ def shared_completions(completed: DataFrame, light_limit: int = 1000,
     light_pairs = lists.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b") \
         .agg(F.count(F.lit(1)).alias("shared"))
 
-    # Number of title blocks, from the heavy row count (a scalar subquery).
-    n_blocks = heavy.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(heavy_rows_per_block)))
-                            .cast("int")).scalar()
+    # Numbers of title blocks and user chunks (scalar subqueries).
+    def parts(col: str, size: int):
+        return heavy.select(F.greatest(F.lit(1), F.ceil(F.count_distinct(col) / F.lit(size))).cast("int")).scalar()
+    n_blocks, n_chunks = parts("anime_id", titles_per_block), parts("user_id", users_per_chunk)
     block = F.pmod(F.xxhash64("anime_id"), n_blocks.cast("long")).cast("int")
+    chunk = F.pmod(F.xxhash64("user_id"), n_chunks.cast("long")).cast("int")
     others = F.sequence(F.lit(0), n_blocks - 1)
-    spread = (heavy.withColumn("block", block)
-              .select("user_id", "anime_id", "block", F.explode(others).alias("other"))
-              .select("user_id", "anime_id", "block", F.least("block", "other").alias("p"),
+    spread = (heavy.withColumn("block", block).withColumn("chunk", chunk)
+              .select("user_id", "anime_id", "block", "chunk", F.explode(others).alias("other"))
+              .select("user_id", "anime_id", "block", "chunk", F.least("block", "other").alias("p"),
                       F.greatest("block", "other").alias("q")))
-    heavy_pairs = spread.groupBy("p", "q").applyInPandas(_block_products, PAIR_SCHEMA)
+    heavy_pairs = spread.groupBy("p", "q", "chunk").applyInPandas(_block_products, PAIR_SCHEMA)
     return light_pairs.unionByName(heavy_pairs).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 

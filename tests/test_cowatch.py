@@ -26,9 +26,9 @@ def test_shared_completions_light_and_heavy(spark):
     pairs |= {(998, a) for a in range(0, 60, 2)}
     df = spark.createDataFrame(sorted(pairs), "user_id bigint, anime_id bigint")
     want = brute(pairs)
-    for light, per_block in ((3, 10), (10, 7), (1000, 10)):
-        got = {(r.a, r.b): r.shared for r in shared_completions(df, light, per_block).collect()}
-        assert got == dict(want), (light, per_block)
+    for light, titles, users in ((3, 10, 4), (10, 7, 1000), (3, 1000, 1), (1000, 10, 10)):
+        got = {(r.a, r.b): r.shared for r in shared_completions(df, light, titles, users).collect()}
+        assert got == dict(want), (light, titles, users)
 
 
 def test_top_partners_order_and_symmetry(spark):
