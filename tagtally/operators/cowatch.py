@@ -53,7 +53,9 @@ def shared_completions(completed: DataFrame, light_limit: int = 1000,
     """Unordered title pairs (a < b) with their number of shared users, from
     distinct (user_id, anime_id) completions."""
     sizes = completed.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = completed.join(sizes, "user_id")
+    # The light branch, the heavy branch and the block sizing all read this
+    # table; a reliable checkpoint computes it once and cuts the lineage.
+    tagged = completed.join(sizes, "user_id").checkpoint()
     light = tagged.filter(F.col("_n") <= light_limit)
     heavy = tagged.filter(F.col("_n") > light_limit).select("user_id", "anime_id")
 
