@@ -88,10 +88,21 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
 
 def current_catalogue(catalogue: DataFrame) -> DataFrame:
     """The latest crawl of each title: greatest ``crawled_at``, then greatest
-    ``drop_file``. Independent of arrival order and idempotent."""
-    latest = latest_per_key(catalogue.filter(F.col("item_id").isNotNull()),
-                            ["item_id"], ["crawled_at", "drop_file"])
-    return latest.select(*CATALOGUE_COLUMNS)
+    ``drop_file``. Independent of arrival order and idempotent.
+
+    Each column is taken with its own ``max_by`` on (crawled_at, drop_file),
+    so Catalyst drops the aggregates a query does not use and the scan reads
+    only the columns that query needs. Crawls of a title that share
+    (crawled_at, drop_file) are copies, so every column comes from the same
+    crawl. The aggregate is two-phase: a title crawled a million times is
+    reduced on the map side before the shuffle.
+    """
+    order = F.struct("crawled_at", "drop_file")
+    rest = [c for c in CATALOGUE_COLUMNS if c not in ("item_id", "crawled_at", "drop_file")]
+    latest = (catalogue.filter(F.col("item_id").isNotNull()).groupBy("item_id")
+              .agg(*[F.max_by(c, order).alias(c) for c in rest], F.max(order).alias("_order")))
+    return latest.select("item_id", *rest, F.col("_order.drop_file").alias("drop_file"),
+                         F.col("_order.crawled_at").alias("crawled_at"))
 
 
 def upsert_catalogue(current: DataFrame, drop: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def test_as_of_filter_reaches_the_scan(spark):
 
 
 def test_scan_reads_only_needed_columns(spark):
-    p = plan(catalogue_jobs.score_by_source(spark, f"{data_dir()}/sf0.01"))
-    read = p[p.index("ReadSchema"):].split("\n")[0]
-    assert "japanese_name" not in read and "aired" not in read
+    p = plan(catalogue_jobs.distinct_tags(spark, f"{data_dir()}/sf0.01"))
+    scan = [line for line in p.split("\n") if "FileScan parquet" in line][0]
+    columns = scan[scan.index("[") + 1:scan.index("]")]
+    assert sorted(c.split("#")[0] for c in columns.split(",")) == ["anime_id", "crawled_at", "drop_file", "genres"]
