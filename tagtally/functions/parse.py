@@ -59,7 +59,7 @@ def split_tags(c, separator: str = TAG_SEPARATOR) -> Column:
 
 
 def display_text(c) -> Column:
-    """Rewrite text the way the original console report showed it.
+    """Rewrite text for the compact console display of reports.
 
     ';' becomes '!', ',' becomes '/', and '"' is removed; all else is unchanged.
     """

@@ -112,7 +112,7 @@ def upsert_catalogue(current: DataFrame, drop: DataFrame) -> DataFrame:
 
 
 def display_names(title_rows: DataFrame) -> DataFrame:
-    """Names and genres rewritten as the original report displayed them, over
+    """Names and genres rewritten for the compact console display, over
     de-duplicated crawl rows without headers."""
     rows = drop_header_rows(title_rows).dropDuplicates()
     return rows.select("anime_id", "crawled_at", display_text("name").alias("name"),

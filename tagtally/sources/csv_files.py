@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators.catalogue import drop_header_rows, parse_catalogue
 
-# Header names of the original catalogue export, by canonical field.
+# Header names of the common catalogue export layout (MAL_ID, Name, Score-1 ...), by canonical field.
 EXPORT_BINDING = {
     "item_id": "MAL_ID", "name": "Name", "score": "Score", "tags": "Genres", "episodes": "Episodes",
     "source": "Source", "watching": "Watching", "completed": "Completed", "on_hold": "On-Hold",
@@ -29,7 +29,7 @@ def read_csv_text(spark: SparkSession, path: str, mode: str = "PERMISSIVE", mult
 def ingest_csv_catalogue(spark: SparkSession, path: str, binding: dict | None = None,
                          mode: str = "PERMISSIVE") -> DataFrame:
     """Typed catalogue rows from CSV files (``binding`` maps canonical fields to
-    header names; the original export's names by default)."""
+    header names; the common export layout by default)."""
     b = dict(EXPORT_BINDING)
     b.update(binding or {})
     raw = read_csv_text(spark, path, mode)
