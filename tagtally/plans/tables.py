@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtally.session import new_run_folder
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Reading back cuts the lineage, so later steps start from the stored table
-    instead of recomputing the plan. ``overwrite`` makes a rerun replace the
-    table instead of appending to it.
+    instead of recomputing the plan. The path must not exist yet: tables are
+    written once and never replaced in place.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -16,32 +16,31 @@ from tagtally.operators.catalogue import CATALOGUE_COLUMNS, ingest_catalogue
 from tagtally.operators.items import total_views
 from tagtally.sources.tables import TITLE_ROW_SCHEMA
 from tagtally.streaming.common import landing_stream, start
-from tagtally.streaming.sink import read_keyed_table, replace_rows
+from tagtally.streaming.sink import append_batch, read_latest
 
 
 def start_catalogue_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                           n_buckets: int = 16) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep the current catalogue at ``table`` up to date from crawl files.
 
     The newest crawl per title (greatest crawled_at, then drop_file) is a
     streaming max aggregate whose state lives in the checkpoint; each
-    micro-batch upserts the titles it touched.
+    micro-batch appends the titles it touched.
     """
     crawls = ingest_catalogue(landing_stream(spark, landing, TITLE_ROW_SCHEMA, max_files_per_trigger)) \
         .filter(F.col("item_id").isNotNull())
     rest = [c for c in CATALOGUE_COLUMNS if c not in ("item_id", "crawled_at", "drop_file")]
     latest = crawls.groupBy("item_id").agg(F.max(F.struct("crawled_at", "drop_file", *rest)).alias("r"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("item_id", *[F.col("r")[c].alias(c) for c in CATALOGUE_COLUMNS[1:]])
-        replace_rows(rows, table, ["item_id"], n_buckets)
+        append_batch(rows, table, batch_id)
 
     return start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_catalogue_table(spark: SparkSession, table: str) -> DataFrame | None:
-    df = read_keyed_table(spark, table)
+    df = read_latest(spark, table, ["item_id"])
     return None if df is None else df.select(*CATALOGUE_COLUMNS)
 
 
@@ -76,13 +75,13 @@ def _crawl_deltas(unknown: str):
 
 def start_tag_stats(spark: SparkSession, landing: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                    unknown: str = UNKNOWN, n_buckets: int = 16) -> StreamingQuery:
+                    unknown: str = UNKNOWN) -> StreamingQuery:
     """Keep tag statistics at ``table`` current while crawls stream in.
 
     Per title, a grouped state holds its current crawl; a newer crawl emits
     retractions of the old crawl's tag occurrences and additions for the new
     one, and an older late crawl emits nothing. A streaming sum per tag turns
-    these deltas into absolute totals, which each micro-batch upserts.
+    these deltas into absolute totals, which each micro-batch appends.
     """
     crawls = ingest_catalogue(landing_stream(spark, landing, TITLE_ROW_SCHEMA, max_files_per_trigger)) \
         .filter(F.col("item_id").isNotNull()) \
@@ -93,15 +92,15 @@ def start_tag_stats(spark: SparkSession, landing: str, table: str, checkpoint: s
     totals = deltas.groupBy("tag").agg(F.sum("n").alias("n_items"), F.sum("views").alias("views"),
                                        F.sum("score_cents").alias("score_cents"), F.sum("scored").alias("scored"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        replace_rows(batch, table, ["tag"], n_buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table, batch_id)
 
     return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_tag_stats_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Tag statistics from the stored totals; tags no current crawl carries are gone."""
-    df = read_keyed_table(spark, table)
+    df = read_latest(spark, table, ["tag"])
     if df is None:
         return None
     return df.filter(F.col("n_items") > 0).select(

@@ -15,7 +15,7 @@ from tagtally.functions.parse import utc_date
 from tagtally.operators.lists import STATE_COLUMNS, STATUS_COLUMNS, clean_updates
 from tagtally.sources.tables import LIST_ENTRY_SCHEMA
 from tagtally.streaming.common import landing_stream, start
-from tagtally.streaming.sink import read_keyed_table, replace_rows
+from tagtally.streaming.sink import append_batch, read_latest
 
 
 def _updates(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -23,25 +23,24 @@ def _updates(spark: SparkSession, landing: str, max_files_per_trigger: int | Non
 
 
 def start_list_state(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                     n_buckets: int = 16) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep the current entry per (user, title) at ``table``: a streaming max
-    aggregate on (updated_at, update_id) held in the checkpoint, upserted per
+    aggregate on (updated_at, update_id) held in the checkpoint, appended per
     micro-batch. Late older updates and redeliveries leave the max unchanged."""
     ups = _updates(spark, landing, max_files_per_trigger)
     latest = ups.groupBy("user_id", "anime_id").agg(
         F.max(F.struct("updated_at", "update_id", "status", "score", "episodes_seen")).alias("r"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "anime_id", *[F.col("r")[c].alias(c) for c in
                                                       ("update_id", "status", "score", "episodes_seen", "updated_at")])
-        replace_rows(rows, table, ["user_id", "anime_id"], n_buckets)
+        append_batch(rows, table, batch_id)
 
     return start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_list_state_table(spark: SparkSession, table: str) -> DataFrame | None:
-    df = read_keyed_table(spark, table)
+    df = read_latest(spark, table, ["user_id", "anime_id"])
     return None if df is None else df.select(*STATE_COLUMNS)
 
 
@@ -74,14 +73,13 @@ def _entry_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def start_title_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                       n_buckets: int = 16) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-title status counts and vote histograms at ``table`` current.
 
     Each (user, title) entry's grouped state remembers its current status and
     score; a newer update moves the entry (-1 from the old status and score,
     +1 to the new), an older one does nothing. A streaming sum per title turns
-    the moves into absolute counts, upserted per micro-batch."""
+    the moves into absolute counts, appended per micro-batch."""
     ups = _updates(spark, landing, max_files_per_trigger).select(
         "user_id", "anime_id", F.unix_micros("updated_at").alias("updated_us"), "update_id", "status", "score")
     moves = ups.groupBy("user_id", "anime_id").applyInPandasWithState(
@@ -94,14 +92,14 @@ def start_title_counts(spark: SparkSession, landing: str, table: str, checkpoint
         F.sum(F.when(F.col("score").isNotNull(), sign).otherwise(0)).alias("n_scored"),
         F.sum(F.coalesce(F.col("score"), F.lit(0)) * sign).alias("score_sum"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        replace_rows(batch, table, ["anime_id"], n_buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table, batch_id)
 
     return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_title_counts_table(spark: SparkSession, table: str) -> DataFrame | None:
-    df = read_keyed_table(spark, table)
+    df = read_latest(spark, table, ["anime_id"])
     if df is None:
         return None
     return df.select("anime_id", F.col("n_entries").cast("bigint"), *[F.col(c).cast("bigint") for c in STATUS_COLUMNS.values()],
@@ -111,14 +109,13 @@ def read_title_counts_table(spark: SparkSession, table: str) -> DataFrame | None
 
 
 def start_daily_status_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                               n_buckets: int = 16) -> tuple[StreamingQuery, StreamingQuery]:
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Updates and distinct users per UTC day (one-day event-time windows on
     updated_at) and normalised status, however late the rows arrive.
 
     Two queries share the landing folder: one de-duplicates update ids and
     counts updates per window, the other de-duplicates (day, status, user) and
-    counts users. Both keep their state in their own checkpoint and upsert
+    counts users. Both keep their state in their own checkpoint and append
     absolute counts; ``read_daily_status_table`` joins the two tables.
     """
     ups = _updates(spark, landing, max_files_per_trigger)
@@ -131,8 +128,8 @@ def start_daily_status_updates(spark: SparkSession, landing: str, table: str, ch
                .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_users")))
 
     def sink(name):
-        def upsert(batch: DataFrame, _batch_id: int) -> None:
-            replace_rows(batch, f"{table}/{name}", ["day", "status"], n_buckets)
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            append_batch(batch, f"{table}/{name}", batch_id)
         return upsert
 
     q1 = start(n_updates.writeStream.outputMode("update").foreachBatch(sink("updates")), f"{checkpoint}/updates", trigger)
@@ -141,7 +138,8 @@ def start_daily_status_updates(spark: SparkSession, landing: str, table: str, ch
 
 
 def read_daily_status_table(spark: SparkSession, table: str) -> DataFrame | None:
-    a, b = read_keyed_table(spark, f"{table}/updates"), read_keyed_table(spark, f"{table}/users")
+    a = read_latest(spark, f"{table}/updates", ["day", "status"])
+    b = read_latest(spark, f"{table}/users", ["day", "status"])
     if a is None or b is None:
         return None
     joined = a.join(b, (a["day"] == b["day"]) & a["status"].eqNullSafe(b["status"]))
@@ -150,11 +148,10 @@ def read_daily_status_table(spark: SparkSession, table: str) -> DataFrame | None
 
 def start_windowed_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                           watermark: str = "3 days", window: str = "1 hour",
-                           n_buckets: int = 16) -> StreamingQuery:
+                           watermark: str = "3 days", window: str = "1 hour") -> StreamingQuery:
     """Hourly update counts per title with an event-time watermark: updates
     older than the watermark when they arrive are dropped, redeliveries within
-    it are counted once, and each window's count is upserted as it changes."""
+    it are counted once, and each window's count is appended as it changes."""
     rows = (landing_stream(spark, landing, LIST_ENTRY_SCHEMA, max_files_per_trigger)
             .withWatermark("updated_at", watermark)
             .dropDuplicatesWithinWatermark(["update_id"])
@@ -163,12 +160,12 @@ def start_windowed_updates(spark: SparkSession, landing: str, table: str, checkp
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "anime_id", "n_updates"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        replace_rows(batch, table, ["window_start", "anime_id"], n_buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table, batch_id)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_windowed_table(spark: SparkSession, table: str) -> DataFrame | None:
-    df = read_keyed_table(spark, table)
+    df = read_latest(spark, table, ["window_start", "anime_id"])
     return None if df is None else df.select("window_start", "window_end", "anime_id", "n_updates")

@@ -1,10 +1,10 @@
-"""Keyed upsert into a bucketed Parquet table, used as a micro-batch sink.
+"""Append-only keyed tables, used as micro-batch sinks.
 
-Rows are spread over ``n_buckets`` hash buckets of their key (one partition
-folder each). Upserting a batch rewrites only the buckets its keys fall in:
-stored rows of those buckets whose key is not in the batch are kept, the
-batch's rows replace the rest. Replacing a key with the same row again changes
-nothing, which makes re-running a micro-batch after a failure harmless.
+Each micro-batch appends the rows it emits (absolute values for the keys it
+touched), tagged with its batch id. A reader takes, per key, the row of the
+greatest batch id. Nothing is ever rewritten or removed: a micro-batch that is
+re-run after a failure appends the same rows again, which changes no key's
+latest row, so the table stays exactly-once in effect.
 """
 
 from __future__ import annotations
@@ -15,43 +15,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.session import checkpoint_root
+BATCH = "_batch"
 
-BUCKET = "_bucket"
 
+def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch's rows (at most one per key) to the table at ``path``."""
+    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-def bucket_of(key: Sequence[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n_buckets)).cast("int")
 
+def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
+    """The latest row of every key, or None before the first micro-batch.
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table without its bucket column, or None before the first write."""
+    A two-phase aggregate per key: its cost grows with the appended rows, so a
+    long-running table is compacted by writing this result to a new folder."""
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return None
-
-
-def replace_rows(batch: DataFrame, path: str, key: Sequence[str], n_buckets: int = 16) -> None:
-    """Upsert ``batch`` (at most one row per key) into the table at ``path``."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
     key = list(key)
-    rows = batch.withColumn(BUCKET, bucket_of(key, n_buckets))
-    # At most n_buckets small integers reach the driver.
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = None
-    try:
-        stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        pass
-    merged = rows
-    if stored is not None:
-        kept = stored.join(rows.select(*key), [stored[k].eqNullSafe(rows[k]) for k in key], "left_anti")
-        merged = kept.select(*rows.columns).unionByName(rows)
-    # Cut the lineage to the files about to be replaced.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    rest = [c for c in rows.columns if c not in key and c != BATCH]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_r"))
+    return latest.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
