@@ -36,3 +36,15 @@ def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame
     rest = [c for c in rows.columns if c not in key and c != BATCH]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_r"))
     return latest.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
+
+
+def compact(spark: SparkSession, path: str, key: Sequence[str], new_path: str, batch_id: int) -> DataFrame:
+    """Write the latest row of every key of the table at ``path`` as a new
+    table at ``new_path``, tagged with ``batch_id`` (the last batch it covers),
+    and return it. Later micro-batches can append to the new table; the old one
+    is left untouched."""
+    latest = read_latest(spark, path, key)
+    if latest is None:
+        raise ValueError(f"no table at {path}")
+    latest.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.parquet(new_path)
+    return read_latest(spark, new_path, key)

@@ -127,3 +127,18 @@ def test_watermark_drops_late_updates(spark, scratch):
     # Four distinct updates within the watermark (one redelivered), the late one dropped.
     assert sum(r.n_updates for r in rows) == 4
     assert min(r.window_start for r in rows) > dt.datetime(2024, 3, 5)
+
+
+def test_compaction_keeps_latest_rows(spark, scratch):
+    from tagtally.streaming.sink import append_batch, compact, read_latest
+    rows = lambda vals: spark.createDataFrame(vals, "k bigint, s string, v bigint")
+    append_batch(rows([(1, "a", 1), (2, None, 2)]), f"{scratch}/t", 0)
+    append_batch(rows([(1, "a", 5)]), f"{scratch}/t", 1)
+    append_batch(rows([(1, "a", 5)]), f"{scratch}/t", 1)   # the same batch re-run
+    append_batch(rows([(3, "c", 3), (2, None, 7)]), f"{scratch}/t", 2)
+    want = sorted(tuple(r) for r in read_latest(spark, f"{scratch}/t", ["k"]).collect())
+    assert want == [(1, "a", 5), (2, None, 7), (3, "c", 3)]
+    got = compact(spark, f"{scratch}/t", ["k"], f"{scratch}/t2", 2)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    append_batch(rows([(3, "c", 9)]), f"{scratch}/t2", 3)
+    assert sorted(tuple(r) for r in read_latest(spark, f"{scratch}/t2", ["k"]).collect())[-1] == (3, "c", 9)
