@@ -251,3 +251,20 @@ def monthly_status_snapshots(feed: DataFrame, first_month: str = "2021-01-01",
     cols = [("d_entries", "n_entries")] + [("d_" + c, c) for c in STATUS_COLUMNS.values()]
     return full.select("month", "anime_id", *[F.coalesce(F.sum(d).over(running), F.lit(0)).cast("bigint").alias(o)
                                               for d, o in cols])
+
+
+def monthly_tag_activity(feed: DataFrame, catalogue: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
+    """Per (tag, month): updates on titles carrying the tag, distinct active
+    users and completions, over distinct updates and each title's tag set.
+
+    Updates are first reduced to (title, month, user) counts, so a user's many
+    updates of one title cross the join once; the join to the per-title tag
+    sets is left to adaptive execution (broadcast when small, skew-split
+    otherwise)."""
+    updates = distinct_updates(feed)
+    per_user = updates.groupBy("anime_id", utc_month("updated_at").alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == "Completed", 1)).alias("c"))
+    rows = per_user.join(title_tag_sets(catalogue, unknown), "anime_id") \
+        .select(F.explode("tag_set").alias("tag"), "month", "user_id", "n", "c")
+    return rows.groupBy("tag", "month").agg(F.sum("n").alias("n_updates"), F.count_distinct("user_id").alias("n_users"),
+                                            F.sum("c").alias("n_completed"))

@@ -123,3 +123,7 @@ def co_watched_titles(spark: SparkSession, folder: str) -> DataFrame:
 def user_title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from tagtally.operators.models import user_title_recommendations as recommend
     return recommend(state(spark, folder))
+
+
+def monthly_tag_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return lists.monthly_tag_activity(feed(spark, folder), current(spark, folder))
