@@ -12,7 +12,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.parse import UNKNOWN
@@ -69,6 +69,21 @@ def title_score_model(catalogue: DataFrame, holdout: float = 0.2,
     return model.transform(data).select("item_id", "split", "score", F.col("prediction").cast("double"))
 
 
+def dense_index(ids: DataFrame, col: str, buckets: int = 64) -> DataFrame:
+    """Map the distinct values of ``col`` to dense integers 0..n-1.
+
+    Values are hashed into ``buckets``; a row number within each bucket plus
+    the bucket's offset (a running sum over the per-bucket counts, one row per
+    bucket) gives the index. No task sees more than one bucket of values and
+    nothing goes through the driver.
+    """
+    distinct = ids.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    within = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(col)))
+    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
+    return within.join(F.broadcast(offsets), "_b").select(col, (F.col("_off") + F.col("_rn") - 1).cast("int").alias("idx"))
+
+
 def user_title_recommendations(state: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
                                reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Ten unseen titles per user from an ALS factorisation of list scores.
@@ -79,27 +94,33 @@ def user_title_recommendations(state: DataFrame, k: int = 10, rank: int = 10, ma
     grouped into tiers of similar list length so a bulk importer's long list
     does not raise the candidate count for everyone else.
     """
-    ratings = state.filter(F.col("score").isNotNull()).select(
-        F.col("user_id").cast("int").alias("user"), F.col("anime_id").cast("int").alias("item"),
-        F.col("score").cast("float").alias("rating"))
+    users = dense_index(state, "user_id").withColumnRenamed("idx", "user")
+    titles = dense_index(state, "anime_id").withColumnRenamed("idx", "item")
+    indexed = state.join(users, "user_id").join(titles, "anime_id")
+    ratings = indexed.filter(F.col("score").isNotNull()).select(
+        "user", "item", F.col("score").cast("float").alias("rating"))
     als = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
               coldStartStrategy="drop", nonnegative=True, seed=seed)
     model = als.fit(ratings)
-    seen = state.select(F.col("user_id").cast("int").alias("user"), F.col("anime_id").cast("int").alias("item"))
+    seen = indexed.select("user", "item")
     sizes = seen.groupBy("user").agg(F.count(F.lit(1)).alias("n_seen"))
     tiered = sizes.withColumn("tier", F.ceil(F.log2(F.col("n_seen") + k)).cast("int"))
     # One small row per tier (at most log2 of the catalogue size) reaches the driver.
     tiers = [r[0] for r in tiered.select("tier").distinct().collect()]
     parts = []
     for tier in sorted(tiers):
-        users = tiered.filter(F.col("tier") == tier).select("user")
-        recs = model.recommendForUserSubset(users, int(math.pow(2, tier)))
+        tier_users = tiered.filter(F.col("tier") == tier).select("user")
+        recs = model.recommendForUserSubset(tier_users, int(math.pow(2, tier)))
         parts.append(recs.select("user", F.explode("recommendations").alias("r"))
                      .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("predicted")))
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     unseen = candidates.join(seen, ["user", "item"], "left_anti")
-    top = top_k_per_group(unseen, ["user"], "predicted", ["item"], k)
-    return top.select(F.col("user").cast("bigint").alias("user_id"), "rank",
-                      F.col("item").cast("bigint").alias("anime_id"), F.col("predicted").cast("double"))
+    title_ids = titles.select(F.col("item").alias("_item"), F.col("anime_id").alias("_anime_id"))
+    user_ids = users.select(F.col("user").alias("_user"), F.col("user_id").alias("_user_id"))
+    named = unseen.join(title_ids, F.col("item") == F.col("_item")).select("user", F.col("_anime_id").alias("anime_id"),
+                                                                          "predicted")
+    top = top_k_per_group(named, ["user"], "predicted", ["anime_id"], k)
+    return top.join(user_ids, F.col("user") == F.col("_user")).select(
+        F.col("_user_id").alias("user_id"), "rank", "anime_id", F.col("predicted").cast("double"))

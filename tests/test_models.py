@@ -54,3 +54,12 @@ def test_recommendations_are_unseen_and_at_most_ten(spark):
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
     assert per_user and all(r.n <= 10 and r.r == r.n for r in per_user)
     assert recs.select("user_id", "anime_id").distinct().count() == recs.count()
+
+
+def test_dense_index_covers_large_ids(spark):
+    from tagtally.operators.models import dense_index
+    values = [5, 2 ** 40, -3, 7, 5, 2 ** 62, 11, 2 ** 33]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    rows = dense_index(df, "v", buckets=3).collect()
+    assert sorted(r.idx for r in rows) == list(range(len(set(values))))
+    assert {r.v for r in rows} == set(values)
