@@ -45,8 +45,12 @@ def clean_updates(feed: DataFrame) -> DataFrame:
 
 
 def distinct_updates(feed: DataFrame) -> DataFrame:
-    """One row per update_id (deliveries of one update carry the same content)."""
-    return clean_updates(feed).dropDuplicates(["update_id"])
+    """One row per update_id. Deliveries of one update normally carry the same
+    content; if copies disagree, the greatest (updated_at, user, title,
+    status, score, episodes) wins, so the choice never depends on arrival."""
+    return latest_per_key(clean_updates(feed), ["update_id"],
+                          ["updated_at", "user_id", "anime_id", "status", "score", "episodes_seen"]) \
+        .select("update_id", "user_id", "anime_id", "status", "score", "episodes_seen", "updated_at")
 
 
 def list_state(feed: DataFrame) -> DataFrame:
