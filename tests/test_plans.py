@@ -39,3 +39,16 @@ def test_scan_reads_only_needed_columns(spark):
     scan = [line for line in p.split("\n") if "FileScan parquet" in line][0]
     columns = scan[scan.index("[") + 1:scan.index("]")]
     assert sorted(c.split("#")[0] for c in columns.split(",")) == ["anime_id", "crawled_at", "drop_file", "genres"]
+
+
+def test_no_query_plans_a_cartesian_product(spark):
+    import inspect
+    folder = f"{data_dir()}/sf0.01"
+    eager = {"title_score_model", "user_title_recommendations", "catalogue_report_run", "co_watched_titles"}
+    for module in (catalogue_jobs, list_jobs):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(job).parameters)
+            if job.__module__ != module.__name__ or params != ["spark", "folder"] or name in eager:
+                continue
+            p = plan(job(spark, folder))
+            assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, name
