@@ -84,24 +84,41 @@ def dense_index(ids: DataFrame, col: str, buckets: int = 64) -> DataFrame:
     return within.join(F.broadcast(offsets), "_b").select(col, (F.col("_off") + F.col("_rn") - 1).cast("int").alias("idx"))
 
 
+def _indexed_ratings(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    users = dense_index(state, "user_id").withColumnRenamed("idx", "user")
+    titles = dense_index(state, "anime_id").withColumnRenamed("idx", "item")
+    indexed = state.join(users, "user_id").join(titles, "anime_id")
+    return indexed, users, titles
+
+
+def _fit_factorisation(ratings: DataFrame, rank: int, max_iter: int, reg: float, user_shrink: float, seed: int):
+    """Fit ALS to scores centred on the global mean and a shrunken per-user
+    bias. Returns the model, the mean (a scalar subquery) and the user biases.
+    Within one user the bias is constant, so ranking titles by the factor
+    product ranks them by the full prediction mean + bias + product."""
+    mean = ratings.select(F.avg("rating")).scalar()
+    bias = ratings.groupBy("user").agg(
+        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + F.lit(user_shrink))).alias("user_bias"))
+    residual = ratings.join(bias, "user").select("user", "item", (F.col("rating") - mean - F.col("user_bias")).alias("res"))
+    als = ALS(userCol="user", itemCol="item", ratingCol="res", rank=rank, maxIter=max_iter, regParam=reg,
+              coldStartStrategy="drop", nonnegative=False, seed=seed)
+    return als.fit(residual), mean, bias
+
+
 def user_title_recommendations(state: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
-                               reg: float = 0.1, seed: int = 7) -> DataFrame:
+                               reg: float = 0.5, user_shrink: float = 20.0, seed: int = 7) -> DataFrame:
     """Ten unseen titles per user from an ALS factorisation of list scores.
 
-    A user's seen titles are every title on the list. ALS ranks all titles per
-    user inside its blocked scorer; asking for k + (titles seen) candidates
-    guarantees k unseen ones remain after removing seen titles. Users are
-    grouped into tiers of similar list length so a bulk importer's long list
-    does not raise the candidate count for everyone else.
+    Ids are mapped to dense integers for ALS. A user's seen titles are every
+    title on the list. ALS ranks all titles per user inside its blocked scorer;
+    asking for k + (titles seen) candidates guarantees k unseen ones remain
+    after removing seen titles. Users are grouped into tiers of similar list
+    length so a bulk importer's long list does not raise the candidate count
+    for everyone else. ``predicted`` is mean + user bias + factor product.
     """
-    users = dense_index(state, "user_id").withColumnRenamed("idx", "user")
-    titles = dense_index(state, "anime_id").withColumnRenamed("idx", "item")
-    indexed = state.join(users, "user_id").join(titles, "anime_id")
-    ratings = indexed.filter(F.col("score").isNotNull()).select(
-        "user", "item", F.col("score").cast("float").alias("rating"))
-    als = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
-              coldStartStrategy="drop", nonnegative=True, seed=seed)
-    model = als.fit(ratings)
+    indexed, users, titles = _indexed_ratings(state)
+    ratings = indexed.filter(F.col("score").isNotNull()).select("user", "item", F.col("score").cast("double").alias("rating"))
+    model, mean, bias = _fit_factorisation(ratings, rank, max_iter, reg, user_shrink, seed)
     seen = indexed.select("user", "item")
     sizes = seen.groupBy("user").agg(F.count(F.lit(1)).alias("n_seen"))
     tiered = sizes.withColumn("tier", F.ceil(F.log2(F.col("n_seen") + k)).cast("int"))
@@ -112,15 +129,36 @@ def user_title_recommendations(state: DataFrame, k: int = 10, rank: int = 10, ma
         tier_users = tiered.filter(F.col("tier") == tier).select("user")
         recs = model.recommendForUserSubset(tier_users, int(math.pow(2, tier)))
         parts.append(recs.select("user", F.explode("recommendations").alias("r"))
-                     .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("predicted")))
+                     .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("product")))
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     unseen = candidates.join(seen, ["user", "item"], "left_anti")
     title_ids = titles.select(F.col("item").alias("_item"), F.col("anime_id").alias("_anime_id"))
     user_ids = users.select(F.col("user").alias("_user"), F.col("user_id").alias("_user_id"))
-    named = unseen.join(title_ids, F.col("item") == F.col("_item")).select("user", F.col("_anime_id").alias("anime_id"),
-                                                                          "predicted")
-    top = top_k_per_group(named, ["user"], "predicted", ["anime_id"], k)
-    return top.join(user_ids, F.col("user") == F.col("_user")).select(
-        F.col("_user_id").alias("user_id"), "rank", "anime_id", F.col("predicted").cast("double"))
+    named = unseen.join(title_ids, F.col("item") == F.col("_item")).select(
+        "user", F.col("_anime_id").alias("anime_id"), "product")
+    top = top_k_per_group(named, ["user"], "product", ["anime_id"], k)
+    return (top.join(user_ids, F.col("user") == F.col("_user")).join(bias, "user", "left")
+            .select(F.col("_user_id").alias("user_id"), "rank", "anime_id",
+                    (mean + F.coalesce("user_bias", F.lit(0.0)) + F.col("product")).cast("double").alias("predicted")))
+
+
+def recommendation_holdout(state: DataFrame, holdout: float = 0.2, rank: int = 10, max_iter: int = 10,
+                           reg: float = 0.5, user_shrink: float = 20.0, seed: int = 7) -> DataFrame:
+    """Held-out check of the factorisation behind the recommendations: fit on
+    the training (user, title) scores, predict the held-out ones, and return
+    one row with the model's RMSE, the RMSE of the training mean and the
+    number of held-out scores predicted."""
+    indexed, _, _ = _indexed_ratings(state)
+    ratings = indexed.filter(F.col("score").isNotNull()).select(
+        "user_id", "anime_id", "user", "item", F.col("score").cast("double").alias("rating"))
+    test_rows = F.pmod(F.xxhash64("user_id", "anime_id", F.lit(seed)), F.lit(1000)) < int(holdout * 1000)
+    train, test = ratings.filter(~test_rows), ratings.filter(test_rows)
+    model, mean, bias = _fit_factorisation(train, rank, max_iter, reg, user_shrink, seed)
+    scored = model.transform(test.join(bias, "user", "left")).withColumn(
+        "pred", mean + F.coalesce("user_bias", F.lit(0.0)) + F.col("prediction"))
+    base = train.select(F.avg("rating")).scalar()
+    return scored.agg(F.sqrt(F.avg((F.col("pred") - F.col("rating")) ** 2)).alias("rmse"),
+                      F.sqrt(F.avg((base - F.col("rating")) ** 2)).alias("baseline_rmse"),
+                      F.count(F.lit(1)).alias("n_test"))

@@ -63,3 +63,10 @@ def test_dense_index_covers_large_ids(spark):
     rows = dense_index(df, "v", buckets=3).collect()
     assert sorted(r.idx for r in rows) == list(range(len(set(values))))
     assert {r.v for r in rows} == set(values)
+
+
+def test_recommender_beats_the_mean_on_held_out_scores(spark):
+    from tagtally.operators.models import recommendation_holdout
+    r = recommendation_holdout(list_jobs.state(spark, f"{data_dir()}/sf0.01")).first()
+    assert r.n_test > 500
+    assert r.rmse < r.baseline_rmse
