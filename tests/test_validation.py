@@ -34,7 +34,7 @@ def test_title_row_checks(spark):
         "tags": crawl(genres=""),
         "many": crawl(anime_id="x", score="11", genres=None),
     }
-    rows = [(cases[k][0] if k in ("id", "many") else "7",) + cases[k][1:] for k in cases]
+    rows = list(cases.values())
     df = spark.createDataFrame(rows, TITLE_ROW_SCHEMA)
     got = sorted(tuple(r.checks) for r in title_rows_validation(df).collect())
     assert got == sorted([("id",), ("score",), ("score",), ("episodes",), ("counts",), ("counts",), ("votes",),
