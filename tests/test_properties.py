@@ -73,3 +73,24 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert results["1"] == results["13"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("sub", FOLDERS)
+def test_pivot_views_agree(spark, sub):
+    cur = catalogue_jobs.current(spark, f"{data_dir()}/{sub}").cache()
+    matrix = tags.cotag_matrix(cur).filter(F.col("pivot") == "Comedy").drop("pivot")
+    assert normalise_rows(spark_rows(matrix)) == normalise_rows(spark_rows(tags.cotag_stats(cur, "Comedy")))
+    per_pivot = tags.top_cotags_per_pivot(tags.cotag_matrix(cur)).filter(F.col("pivot") == "Comedy") \
+        .select("rank", "tag", "composite")
+    ranking = tags.tag_rankings(tags.cotag_stats(cur, "Comedy")).filter(F.col("ranking") == "composite") \
+        .select("rank", "tag", "composite")
+    assert normalise_rows(spark_rows(per_pivot)) == normalise_rows(spark_rows(ranking))
+
+
+@pytest.mark.parametrize("sub", FOLDERS)
+def test_true_median_is_slot_plus_one(spark, sub):
+    from tagtally.operators.items import item_profile, true_median_score
+    cur = catalogue_jobs.current(spark, f"{data_dir()}/{sub}")
+    both = true_median_score(cur).join(item_profile(cur).select("item_id", "median"), "item_id")
+    assert both.filter((F.col("total_votes") > 0) & (F.col("median_score") != F.col("median") + 1)).count() == 0
+    assert both.filter((F.col("total_votes") == 0) & F.col("median_score").isNotNull()).count() == 0
