@@ -107,3 +107,14 @@ def test_empty_catalogue(catalogue):
     assert items.top_items(empty).count() == 0
     allrow = groups.score_by_source_and_bucket(empty).collect()
     assert [tuple(r) for r in allrow] == [("all", None, None, 0, None)]
+
+
+def test_short_rows_permissive_and_failfast(spark, tmp_path):
+    header = SAMPLE.splitlines()[0]
+    path = tmp_path / "short.csv"
+    path.write_text(header + "\n8,Theta,7.00\n9,Iota,6.00,Drama,12,Manga,1,20,0,0,0,0,0,0,0,0,0,1,0,0,0\n")
+    rows = {r.item_id: r for r in ingest_csv_catalogue(spark, str(path)).collect()}
+    assert rows[8].tags == [] and rows[8].completed == 0 and rows[8].votes == [0] * 10
+    assert rows[9].completed == 20
+    with pytest.raises(Exception):
+        ingest_csv_catalogue(spark, str(path), mode="FAILFAST").collect()
