@@ -27,10 +27,12 @@ def read_csv_text(spark: SparkSession, path: str, mode: str = "PERMISSIVE", mult
 
 
 def ingest_csv_catalogue(spark: SparkSession, path: str, binding: dict | None = None,
-                         mode: str = "PERMISSIVE") -> DataFrame:
+                         mode: str = "PERMISSIVE", multi_line: bool = True) -> DataFrame:
     """Typed catalogue rows from CSV files (``binding`` maps canonical fields to
-    header names; the common export layout by default)."""
+    header names; the common export layout by default). With ``multi_line``
+    a quoted field may hold line breaks; without it every physical line is one
+    record, so an unclosed quote cannot swallow the lines after it."""
     b = dict(EXPORT_BINDING)
     b.update(binding or {})
-    raw = read_csv_text(spark, path, mode)
+    raw = read_csv_text(spark, path, mode, multi_line)
     return parse_catalogue(drop_header_rows(raw, b["item_id"]), b, keep=())

@@ -118,3 +118,14 @@ def test_short_rows_permissive_and_failfast(spark, tmp_path):
     assert rows[9].completed == 20
     with pytest.raises(Exception):
         ingest_csv_catalogue(spark, str(path), mode="FAILFAST").collect()
+
+
+def test_unclosed_quote_in_last_field_without_multiline(spark, tmp_path):
+    header = SAMPLE.splitlines()[0]
+    path = tmp_path / "unclosed.csv"
+    body = "8,Theta,7.00,Drama,12,Manga,1,20,0,0,0,0,0,0,0,0,0,1,0,0,\"0\n" \
+           "9,Iota,6.00,Drama,12,Manga,1,30,0,0,0,0,0,0,0,0,0,1,0,0,0\n"
+    path.write_text(header + "\n" + body)
+    for mode in ("PERMISSIVE", "FAILFAST"):
+        rows = {r.item_id: r for r in ingest_csv_catalogue(spark, str(path), mode=mode, multi_line=False).collect()}
+        assert sorted(rows) == [8, 9] and rows[9].completed == 30
