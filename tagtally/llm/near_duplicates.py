@@ -29,7 +29,7 @@ REGISTERS = BANDS * ROWS
 STEP, SCALE, TOP = 1.001, 20.0, 2 ** 16 - 1  # base of the exponential scale, rate of the minima, largest register
 SEEDS, FACTORS = np.random.default_rng(9).integers(0, 2 ** 64, (2, REGISTERS), dtype=np.uint64) | np.uint64(1)
 BLANKS = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-BLOCK = 1024  # members of one band compared with each other at once
+BLOCK_BYTES = 2_000_000  # shingles of one band's members that are compared with each other at once
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -102,46 +102,63 @@ def _sets(size):
     return run
 
 
+def in_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each value of ``b``, whether it is in the sorted set ``a``."""
+    return a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b
+
+
 def _confirm(percent):
     def run(batches):
         for batch in batches:
             kept = []
             for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                small, large = (a, b) if len(a) < len(b) else (b, a)
-                at = np.searchsorted(large, small)
-                common = int((large[np.minimum(at, len(large) - 1)] == small).sum())
+                common = int(in_common(a, b).sum())
                 kept.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
     return run
 
 
-def _compare(percent):
-    least = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+def links_between(ids, groups, sets, one, other, band: int, percent: int) -> list[tuple[int, int]]:
+    """Links that join groups, between the members ``one`` and ``other`` of a band.
 
+    Members whose groups have become one are not compared any more. Of the rest,
+    the likeliest come first, and only pairs that no full set could link are passed over.
+    """
+    least = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+    groups, links = groups.copy(), []
+    registers = np.array([sketch(s) for s in sets])
+    sizes = np.array([len(s) for s in sets])
+    for i in one:
+        js = other[groups[other] != groups[i]]
+        likely = likely_similarity(registers[i], registers[js], sizes[i], sizes[js])
+        # A pair that agrees in several bands is only looked at in the first.
+        first = (registers[js] == registers[i]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+        kept = (likely >= least) & (first == band)
+        js = js[kept][np.argsort(-likely[kept])]
+        while len(js):
+            now, js = js[:64], js[64:]
+            hits = in_common(sets[i], np.concatenate([sets[j] for j in now]))
+            common = np.add.reduceat(hits, np.cumsum(sizes[now]) - sizes[now], dtype=np.int64)
+            for j in now[100 * common >= percent * (sizes[i] + sizes[now] - common)]:
+                if groups[j] != groups[i]:
+                    links.append((int(ids[i]), int(ids[j])))
+                    groups[groups == groups[j]] = groups[i]
+            js = js[groups[js] != groups[i]]
+    return links
+
+
+def _link_blocks(percent):
     def run(batches):
         for batch in batches:
-            left, right = [], []
-            for band, same, rows in zip(*(batch.column(c) for c in ("band", "same_block", "members"))):
-                band, rows = band.as_py(), rows.values
-                ids, groups, sizes, second = (rows.field(f).to_numpy(zero_copy_only=False) for f in ("id", "grp", "n", "second"))
-                registers = np.frombuffer(b"".join(rows.field("registers").to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
-                if same.as_py():
-                    one = other = np.arange(len(ids))
-                else:
-                    one, other = np.flatnonzero(~second), np.flatnonzero(second)
-                for i in one:
-                    js = other[(groups[other] != groups[i]) & ((other > i) | (not same.as_py()))]
-                    if not len(js):
-                        continue
-                    likely = likely_similarity(registers[i], registers[js], sizes[i], sizes[js])
-                    js = js[likely >= least]
-                    # A pair that agrees in several bands is only reported by the first.
-                    agree = (registers[js] == registers[i]).reshape(-1, BANDS, ROWS).all(axis=2)
-                    js = js[agree.argmax(axis=1) == band]
-                    left += [ids[i]] * len(js)
-                    right += ids[js].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+            for row in range(batch.num_rows):
+                members = batch.column("members")[row].values
+                ids, groups, second = (members.field(f).to_numpy(zero_copy_only=False) for f in ("id", "grp", "second"))
+                sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in members.field("shingles")]
+                everyone = np.arange(len(ids))
+                one, other = (everyone, everyone) if batch.column("same_block")[row].as_py() else (everyone[~second], everyone[second])
+                links = links_between(ids, groups, sets, one, other, batch.column("band")[row].as_py(), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ([], []))], ["a", "b"])
     return run
 
 
@@ -217,19 +234,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         current = grouped().checkpoint()
 
     # Bands that still hold several groups: compare across groups, block by block.
-    open_keys = (current.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("size"))
-                 .where("low != high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")).checkpoint())
-    last = F.col("blocks") - 1
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocked = (current.join(open_keys, "key").withColumn("mine", mine)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    sized = full.select(F.col("id").alias("_id"), "shingles", F.octet_length("shingles").alias("bytes"))
+    open_keys = (current.join(sized.select("_id", "bytes"), F.col("id") == F.col("_id")).groupBy("key")
+                 .agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.sum("bytes").alias("bytes"))
+                 .where("low != high").select("key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).checkpoint())
+    blocked = (current.join(open_keys, "key").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other")))
-    registers = sets.select(F.col("id").alias("_id"), "n", "registers")
-    blocks = (blocked.join(registers, F.col("id") == F.col("_id")).groupBy("key", "band", "one", "two")
-              .agg(F.collect_list(F.struct("id", "grp", "n", "registers", (F.col("mine") == F.col("two")).alias("second"))).alias("members"))
+    blocks = (blocked.join(sized, F.col("id") == F.col("_id")).groupBy("key", "band", "one", "two")
+              .agg(F.collect_list(F.struct("id", "grp", "shingles", (F.col("mine") == F.col("two")).alias("second"))).alias("members"))
               .select("band", (F.col("one") == F.col("two")).alias("same_block"), "members"))
-    pairs = blocks.mapInArrow(_compare(percent), "a bigint, b bigint").distinct().checkpoint()
-    roots = connected(links.unionByName(confirmed(pairs)).checkpoint())
+    roots = connected(links.unionByName(blocks.mapInArrow(_link_blocks(percent), "a bigint, b bigint")).checkpoint())
 
     labels = (sets.select(F.col("digest").alias("_digest"), "id").join(roots.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
               .select("_digest", F.coalesce("root", "id").alias("root")).checkpoint())
