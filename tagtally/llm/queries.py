@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tagtally.llm import (byte_model, length_buckets, near_duplicates, phrase_index, pivot_search, quality, secrets,
                           sharding, suffix_dedup, toxicity)
+from tagtally.session import checkpoint_root
 from tagtally.sources.tables import table_path
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # where the session has no shared folder yet, a local one gets a temporary one
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -151,9 +151,10 @@ def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
 
 def _compare(batches):
     """Sort a bucket and keep the records that a neighbour resembles, and those at the bucket's ends."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     lead, rest = table.column("lead").to_numpy(), table.column("rest").to_numpy()
     order = multikey_order([lead, rest])
     lead, rest = lead[order], rest[order]
