@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.operators.ranking import top_k_per_group
+from tagtally.session import checkpoint_root
 
 PAIR_SCHEMA = "a bigint, b bigint, shared bigint"
 
@@ -55,6 +56,7 @@ def shared_completions(completed: DataFrame, light_limit: int = 1000,
     sizes = completed.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     # The light branch, the heavy branch and the block sizing all read this
     # table; a reliable checkpoint computes it once and cuts the lineage.
+    checkpoint_root(completed.sparkSession)
     tagged = completed.join(sizes, "user_id").checkpoint()
     light = tagged.filter(F.col("_n") <= light_limit)
     heavy = tagged.filter(F.col("_n") > light_limit).select("user_id", "anime_id")

@@ -52,9 +52,10 @@ def title_score_model(catalogue: DataFrame, holdout: float = 0.2,
     data = title_features(catalogue)
     data = data.withColumn("split", F.when(F.col("score").isNull(), "unscored")
                            .when(holdout_split("item_id", holdout), "test").otherwise("train"))
+    n_tags = data.select(F.explode("tag_set").alias("tag")).distinct().count()
     regression = LinearRegression(featuresCol="features", labelCol="score", elasticNetParam=0.0)
     stages = [
-        CountVectorizer(inputCol="tag_set", outputCol="tag_vec", minDF=1.0, binary=True),
+        CountVectorizer(inputCol="tag_set", outputCol="tag_vec", minDF=1.0, binary=True, vocabSize=max(n_tags, 1)),
         StringIndexer(inputCol="source_text", outputCol="source_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["source_idx"], outputCols=["source_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["tag_vec", "source_vec", "log_episodes", "episodes_unknown",

@@ -36,9 +36,9 @@ def _occurrences(catalogue: DataFrame, unknown: str, extra: tuple[str, ...] = ()
             .filter(F.col("tag") != unknown))
 
 
-def _floor_mean(total: Column, n: Column) -> Column:
-    # Exact floor division of a bigint sum.
-    return F.floor(total.cast("decimal(38,0)") / n).cast("bigint")
+def floor_mean(total: Column, n: Column) -> Column:
+    """Exact floor of a whole total over a positive count, in integer arithmetic."""
+    return F.call_function("div", total - F.pmod(total, n), n)
 
 
 def tag_aggregates(occurrences: DataFrame, group: list[str]) -> DataFrame:
@@ -46,7 +46,7 @@ def tag_aggregates(occurrences: DataFrame, group: list[str]) -> DataFrame:
     return (occurrences.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_items"), F.sum("views").alias("_views"),
                  F.sum("score").alias("_score_sum"), F.count("score").alias("_scored"))
-            .select(*group, "n_items", _floor_mean(F.col("_views"), F.col("n_items")).alias("avg_views"),
+            .select(*group, "n_items", floor_mean(F.col("_views"), F.col("n_items")).alias("avg_views"),
                     F.try_divide(F.col("_score_sum").cast("double"), F.col("_scored")).alias("avg_score")))
 
 

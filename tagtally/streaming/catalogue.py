@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tagtally.functions.parse import UNKNOWN
 from tagtally.operators.catalogue import CATALOGUE_COLUMNS, ingest_catalogue
 from tagtally.operators.items import total_views
+from tagtally.operators.tags import floor_mean
 from tagtally.sources.tables import TITLE_ROW_SCHEMA
 from tagtally.streaming.common import landing_stream, start
 from tagtally.streaming.sink import append_batch, read_latest
@@ -104,5 +105,5 @@ def read_tag_stats_table(spark: SparkSession, table: str) -> DataFrame | None:
     if df is None:
         return None
     return df.filter(F.col("n_items") > 0).select(
-        "tag", "n_items", F.floor(F.col("views").cast("decimal(38,0)") / F.col("n_items")).cast("bigint").alias("avg_views"),
+        "tag", "n_items", floor_mean(F.col("views").cast("bigint"), F.col("n_items")).alias("avg_views"),
         F.try_divide(F.col("score_cents") / F.lit(100.0), F.col("scored")).alias("avg_score"))
