@@ -83,13 +83,32 @@ def _found(table: pa.Table) -> pa.Table:
     return pa.concat_tables([grams, tokens])
 
 
+def finder(keys: np.ndarray):
+    """A function saying where numbers are in sorted ``keys``, which must hold them.
+
+    It looks into a hash table first; of keys that share a slot, only one is
+    there, and a binary search finds the others.
+    """
+    shift = np.uint64(62 - len(keys).bit_length())
+    slots = lambda x: (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift
+    table = np.zeros(1 << (64 - int(shift)), dtype=np.int32)
+    table[slots(keys)] = np.arange(len(keys))
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = table[slots(wanted)]
+        others = np.flatnonzero(keys[at] != wanted)
+        at[others] = np.searchsorted(keys, wanted[others])
+        return at
+    return find
+
+
 def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
     """Sums over the texts of a block of what its grams and words are worth."""
     is_gram = known.column("gram").is_valid()
     grams = known.filter(is_gram)
     keys, worth = grams.column("gram").to_numpy(), grams.column("worth").to_numpy()
     order = np.argsort(keys)
-    keys, worth = keys[order], worth[order].astype(np.float64)
+    find, worth = finder(keys[order]), worth[order].astype(np.float64)
     tokens = known.filter(pa.compute.invert(is_gram))
     counts = dict(zip(tokens.column("word").to_pylist(), tokens.column("count").to_pylist()))
     out = []
@@ -99,7 +118,7 @@ def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
         for i in range(0, len(text) + 1, CHUNK):
             own = grams_of(text[max(0, i - ORDER):i + CHUNK])[min(i, ORDER):]
             own = own if i + CHUNK > len(text) else own[:-1]
-            score += float(worth[np.searchsorted(keys, own)].sum())
+            score += float(worth[find(own)].sum())
         seen = np.fromiter((counts[w] for w in (*text.split(), b"")), dtype=np.float64)
         out.append((len(seen), int((seen > 0).sum()), float(np.log10(seen + 0.5).sum()), score))
     columns = list(zip(*out)) if out else [[]] * 4
@@ -170,7 +189,7 @@ def gram_probabilities(counted: DataFrame, buckets: int = 1024) -> DataFrame:
         _logs(counted.sparkSession.sparkContext.broadcast(short)), "gram bigint, worth float")
 
 
-def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 10_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -> DataFrame:
     """log10 probability of every whole text under a model of the texts where ``learn`` holds.
 
     A-Z is lower-cased first. Returns per document: doc_id, learn, score (the byte
