@@ -3,16 +3,13 @@
 shared(A, B) is the number of users with a Completed entry for both A and B,
 i.e. the off-diagonal of M^T M for the user x title incidence matrix M.
 
-Users are split by list length. A light user (at most ``light_limit``
-completions) contributes its pairs directly: their number is bounded by
-``light_limit`` squared per user and they are counted map-side before the
-shuffle. Heavy users, such as bulk importers whose list spans most of the
-catalogue, never have their pairs enumerated: titles are cut into blocks and
-heavy users into chunks, and for each pair of title blocks and each user chunk
-one task multiplies the incidence matrices of the two blocks (``X_p^T X_q``,
-a dense numpy product); Spark sums the partial products over user chunks. The
-numbers of blocks and chunks grow with the distinct heavy titles and users, so
-every task's matrices stay within ``titles_per_block`` x ``users_per_chunk``.
+No user's pairs are enumerated, so a bulk importer whose list spans most of the
+catalogue costs no more than many short lists. Titles are cut into blocks and
+users into chunks, and for each pair of title blocks and each user chunk one task
+multiplies the incidence matrices of the two blocks (``X_p^T X_q``, a dense numpy
+product); Spark sums the partial products over user chunks. The numbers of blocks
+and chunks grow with the distinct titles and users, so every task's matrices stay
+within about ``titles_per_block`` x ``users_per_chunk``.
 """
 
 from __future__ import annotations
@@ -49,44 +46,33 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": s.astype(np.int64)})
 
 
-def shared_completions(completed: DataFrame, light_limit: int = 1000,
-                       titles_per_block: int = 2048, users_per_chunk: int = 2048) -> DataFrame:
+def shared_completions(completed: DataFrame, titles_per_block: int = 2048, users_per_chunk: int = 2048) -> DataFrame:
     """Unordered title pairs (a < b) with their number of shared users, from
     distinct (user_id, anime_id) completions."""
-    sizes = completed.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    # The light branch, the heavy branch and the block sizing all read this
-    # table; a reliable checkpoint computes it once and cuts the lineage.
+    # The block sizing and the products read this table; a reliable checkpoint computes it once.
     checkpoint_root(completed.sparkSession)
-    tagged = completed.join(sizes, "user_id").checkpoint()
-    light = tagged.filter(F.col("_n") <= light_limit)
-    heavy = tagged.filter(F.col("_n") > light_limit).select("user_id", "anime_id")
-
-    lists = light.groupBy("user_id").agg(F.array_sort(F.collect_list("anime_id")).alias("t"))
-    pairs = F.flatten(F.transform("t", lambda x: F.transform(F.filter("t", lambda y: y > x),
-                                                              lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    light_pairs = lists.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b") \
-        .agg(F.count(F.lit(1)).alias("shared"))
+    completed = completed.select("user_id", "anime_id").checkpoint()
 
     # Numbers of title blocks and user chunks (scalar subqueries).
     def parts(col: str, size: int):
-        return heavy.select(F.greatest(F.lit(1), F.ceil(F.count_distinct(col) / F.lit(size))).cast("int")).scalar()
+        return completed.select(F.greatest(F.lit(1), F.ceil(F.count_distinct(col) / F.lit(size))).cast("int")).scalar()
     n_blocks, n_chunks = parts("anime_id", titles_per_block), parts("user_id", users_per_chunk)
     block = F.pmod(F.xxhash64("anime_id"), n_blocks.cast("long")).cast("int")
     chunk = F.pmod(F.xxhash64("user_id"), n_chunks.cast("long")).cast("int")
     others = F.sequence(F.lit(0), n_blocks - 1)
-    spread = (heavy.withColumn("block", block).withColumn("chunk", chunk)
+    spread = (completed.withColumn("block", block).withColumn("chunk", chunk)
               .select("user_id", "anime_id", "block", "chunk", F.explode(others).alias("other"))
               .select("user_id", "anime_id", "block", "chunk", F.least("block", "other").alias("p"),
                       F.greatest("block", "other").alias("q")))
-    heavy_pairs = spread.groupBy("p", "q", "chunk").applyInPandas(_block_products, PAIR_SCHEMA)
-    return light_pairs.unionByName(heavy_pairs).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    products = spread.groupBy("p", "q", "chunk").applyInPandas(_block_products, PAIR_SCHEMA)
+    return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def co_watched_titles(state: DataFrame, k: int = 10, light_limit: int = 1000) -> DataFrame:
+def co_watched_titles(state: DataFrame, k: int = 10) -> DataFrame:
     """For each title, the k other titles most often completed by the same
     users (ties by ascending id), from the current list state."""
     completed = state.filter(F.col("status") == "Completed").select("user_id", "anime_id").distinct()
-    pairs = shared_completions(completed, light_limit)
+    pairs = shared_completions(completed)
     both = pairs.select(F.col("a").alias("anime_id"), F.col("b").alias("other_id"), "shared") \
         .unionByName(pairs.select(F.col("b").alias("anime_id"), F.col("a").alias("other_id"), "shared"))
     top = top_k_per_group(both.withColumnRenamed("shared", "shared_users"), ["anime_id"], "shared_users",

@@ -225,8 +225,9 @@ def monthly_status_snapshots(feed: DataFrame, first_month: str = "2021-01-01",
 
     Each entry is reduced to its last update per month; the change from the
     previous month's state becomes +1/-1 deltas per (title, month, status), and
-    running sums over each title's month grid give the snapshots. Work grows
-    with the number of changes, not with entries times months.
+    running sums over them give the snapshots, each repeated until the title's
+    next change. Work grows with the number of changes, not with entries times
+    months, and the feed is read once.
     """
     first, last = F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month))
     updates = clean_updates(feed).withColumn("month", F.greatest(utc_month("updated_at"), first)) \
@@ -248,13 +249,13 @@ def monthly_status_snapshots(feed: DataFrame, first_month: str = "2021-01-01",
               .groupBy("anime_id", "month").agg(
                   F.sum(F.when(F.col("x.k") == "_entries", F.col("x.d"))).alias("d_entries"),
                   *[F.sum(F.when(F.col("x.k") == s, F.col("x.d"))).alias("d_" + c) for s, c in STATUS_COLUMNS.items()]))
-    start = deltas.groupBy("anime_id").agg(F.min("month").alias("m0"))
-    grid = start.select("anime_id", F.explode(F.sequence("m0", last, F.expr("interval 1 month"))).alias("month"))
-    full = grid.join(deltas, ["anime_id", "month"], "left")
-    running = Window.partitionBy("anime_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    by_month = Window.partitionBy("anime_id").orderBy("month")
+    running = by_month.rowsBetween(Window.unboundedPreceding, 0)
     cols = [("d_entries", "n_entries")] + [("d_" + c, c) for c in STATUS_COLUMNS.values()]
-    return full.select("month", "anime_id", *[F.coalesce(F.sum(d).over(running), F.lit(0)).cast("bigint").alias(o)
-                                              for d, o in cols])
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
+    changed = deltas.select("anime_id", F.sequence("month", until, F.expr("interval 1 month")).alias("months"),
+                            *[F.coalesce(F.sum(d).over(running), F.lit(0)).cast("bigint").alias(o) for d, o in cols])
+    return changed.select(F.explode("months").alias("month"), "anime_id", *[o for _, o in cols])
 
 
 def monthly_tag_activity(feed: DataFrame, catalogue: DataFrame, unknown: str = UNKNOWN) -> DataFrame:

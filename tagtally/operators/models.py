@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.parse import UNKNOWN
 from tagtally.operators.ranking import top_k_per_group
+from tagtally.session import checkpoint_root
 
 COUNT_FEATURES = ("watching", "completed", "on_hold", "dropped", "plan_to_watch")
 
@@ -70,15 +71,16 @@ def title_score_model(catalogue: DataFrame, holdout: float = 0.2,
     return model.transform(data).select("item_id", "split", "score", F.col("prediction").cast("double"))
 
 
-def dense_index(ids: DataFrame, col: str, buckets: int = 64) -> DataFrame:
+def dense_index(ids: DataFrame, col: str, per_bucket: int = 100_000) -> DataFrame:
     """Map the distinct values of ``col`` to dense integers 0..n-1.
 
-    Values are hashed into ``buckets``; a row number within each bucket plus
+    Values are hashed into buckets of about ``per_bucket``; a row number within each bucket plus
     the bucket's offset (a running sum over the per-bucket counts, one row per
     bucket) gives the index. No task sees more than one bucket of values and
     nothing goes through the driver.
     """
-    distinct = ids.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    buckets = ids.select(F.greatest(F.lit(1), F.ceil(F.approx_count_distinct(col) / F.lit(per_bucket))).cast("long")).scalar()
+    distinct = ids.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), buckets))
     within = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(col)))
     sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
@@ -86,9 +88,12 @@ def dense_index(ids: DataFrame, col: str, buckets: int = 64) -> DataFrame:
 
 
 def _indexed_ratings(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    users = dense_index(state, "user_id").withColumnRenamed("idx", "user")
-    titles = dense_index(state, "anime_id").withColumnRenamed("idx", "item")
-    indexed = state.join(users, "user_id").join(titles, "anime_id")
+    # Every later step reads these tables, so each is computed once.
+    checkpoint_root(state.sparkSession)
+    state = state.select("user_id", "anime_id", "score").checkpoint()
+    users = dense_index(state, "user_id").withColumnRenamed("idx", "user").checkpoint()
+    titles = dense_index(state, "anime_id").withColumnRenamed("idx", "item").checkpoint()
+    indexed = state.join(users, "user_id").join(titles, "anime_id").checkpoint()
     return indexed, users, titles
 
 

@@ -29,6 +29,13 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return cat.current_catalogue(parsed_crawls(spark, folder))
 
 
+def stored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalogue as a table written once, for jobs that use it more
+    than once or join it to the feed: only a stored side lets adaptive execution
+    split a hot title's partition."""
+    return publish(spark, current(spark, folder), "current_catalogue")
+
+
 def catalogue_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed catalogue, one row per crawl, written as a table."""
     return publish(spark, parsed_crawls(spark, folder), "catalogue")
@@ -101,24 +108,33 @@ def cotag_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_maxima(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder)
+    cur = stored_current(spark, folder)
     return tags.tag_maxima(tags.tag_stats(cur), tags.cotag_stats(cur, PIVOT))
 
 
+def stored_tag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag statistics as a small table, from which both rows and maxima are taken."""
+    return publish(spark, tag_stats(spark, folder), "tag_stats")
+
+
+def stored_cotag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(spark, cotag_stats(spark, folder), "cotag_stats")
+
+
 def tag_composite(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.with_composite(tags.tag_stats(current(spark, folder))).select("tag", "composite")
+    return tags.with_composite(stored_tag_stats(spark, folder)).select("tag", "composite")
 
 
 def cotag_composite(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.with_composite(tags.cotag_stats(current(spark, folder), PIVOT)).select("tag", "composite")
+    return tags.with_composite(stored_cotag_stats(spark, folder)).select("tag", "composite")
 
 
 def tag_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.tag_rankings(tags.tag_stats(current(spark, folder)))
+    return tags.tag_rankings(stored_tag_stats(spark, folder))
 
 
 def cotag_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.tag_rankings(tags.cotag_stats(current(spark, folder), PIVOT))
+    return tags.tag_rankings(stored_cotag_stats(spark, folder))
 
 
 def cotag_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +166,8 @@ def title_score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_changes_between_crawls(spark: SparkSession, folder: str) -> DataFrame:
-    return history.title_changes_between_crawls(cat.distinct_crawls(parsed_crawls(spark, folder)))
+    return history.title_changes_between_crawls(
+        publish(spark, cat.distinct_crawls(parsed_crawls(spark, folder)), "distinct_crawls"))
 
 
 def title_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,4 +187,4 @@ def catalogue_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_score_model(spark: SparkSession, folder: str) -> DataFrame:
     from tagtally.operators.models import title_score_model as fit_and_score
-    return fit_and_score(current(spark, folder))
+    return fit_and_score(stored_current(spark, folder))

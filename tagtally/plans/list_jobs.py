@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import approx, lists
-from tagtally.plans.catalogue_jobs import current, parsed_crawls
+from tagtally.plans.catalogue_jobs import current, parsed_crawls, stored_current
 from tagtally.plans.tables import publish
 from tagtally.sources.tables import read_list_entries, read_title_lines, table_path
 from tagtally.sources import csv_lines
@@ -48,7 +48,7 @@ def user_list_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_tag_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    return lists.user_tag_affinity(state(spark, folder), current(spark, folder))
+    return lists.user_tag_affinity(state(spark, folder), stored_current(spark, folder))
 
 
 def list_tag_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def list_vs_catalogue_reconciliation(spark: SparkSession, folder: str) -> DataFr
 
 
 def episode_progress_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return lists.episode_progress_anomalies(state(spark, folder), current(spark, folder))
+    return lists.episode_progress_anomalies(state(spark, folder), stored_current(spark, folder))
 
 
 def orphan_list_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,4 +126,4 @@ def user_title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_tag_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return lists.monthly_tag_activity(feed(spark, folder), current(spark, folder))
+    return lists.monthly_tag_activity(feed(spark, folder), stored_current(spark, folder))

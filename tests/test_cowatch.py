@@ -1,5 +1,5 @@
-"""Co-watched titles against a brute-force count, with light and heavy users
-and several title blocks. Users and titles are made up for the test."""
+"""Co-watched titles against a brute-force count, with short and very long
+lists and several title blocks. Users and titles are made up for the test."""
 
 import itertools
 import random
@@ -19,16 +19,16 @@ def brute(pairs):
     return c
 
 
-def test_shared_completions_light_and_heavy(spark):
+def test_shared_completions_of_short_and_long_lists(spark):
     rng = random.Random(5)
     pairs = {(u, rng.randrange(60)) for u in range(40) for _ in range(rng.randrange(1, 6))}
     pairs |= {(999, a) for a in range(55)}          # a bulk user with nearly every title
     pairs |= {(998, a) for a in range(0, 60, 2)}
     df = spark.createDataFrame(sorted(pairs), "user_id bigint, anime_id bigint")
     want = brute(pairs)
-    for light, titles, users in ((3, 10, 4), (10, 7, 1000), (3, 1000, 1), (1000, 10, 10)):
-        got = {(r.a, r.b): r.shared for r in shared_completions(df, light, titles, users).collect()}
-        assert got == dict(want), (light, titles, users)
+    for titles, users in ((10, 4), (7, 1000), (1000, 1), (1000, 1000)):
+        got = {(r.a, r.b): r.shared for r in shared_completions(df, titles, users).collect()}
+        assert got == dict(want), (titles, users)
 
 
 def test_top_partners_order_and_symmetry(spark):

@@ -60,7 +60,7 @@ def test_dense_index_covers_large_ids(spark):
     from tagtally.operators.models import dense_index
     values = [5, 2 ** 40, -3, 7, 5, 2 ** 62, 11, 2 ** 33]
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
-    rows = dense_index(df, "v", buckets=3).collect()
+    rows = dense_index(df, "v", per_bucket=3).collect()
     assert sorted(r.idx for r in rows) == list(range(len(set(values))))
     assert {r.v for r in rows} == set(values)
 
