@@ -52,3 +52,22 @@ def test_no_query_plans_a_cartesian_product(spark):
                 continue
             p = plan(job(spark, folder))
             assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, name
+
+
+def test_a_hot_title_is_split_in_joins_to_the_catalogue(spark):
+    low = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        for job in (list_jobs.user_tag_affinity, list_jobs.episode_progress_anomalies, list_jobs.monthly_tag_activity):
+            df = job(spark, f"{data_dir()}/sf0.1")
+            df.collect()
+            assert "skew=true" in plan(df), job.__name__
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
