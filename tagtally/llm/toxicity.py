@@ -67,11 +67,10 @@ def decide(words: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
 
 def similarities(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Kernel values of each word with each landmark."""
-    vectors, norms = expanded(landmarks)
-    used = np.flatnonzero(vectors.any(axis=0))
+    used, vectors, norms = expanded(landmarks)
     place = np.full(1 << 20, len(used))
     place[used] = np.arange(len(used))
-    table = np.vstack([vectors[:, used].T, np.zeros((1, len(landmarks)))])
+    table = np.vstack([vectors.T, np.zeros((1, len(landmarks)))])
     out = []
     for i in range(0, len(words), 1000):
         patterns, starts, norm = subsequences(words[i:i + 1000])
@@ -82,13 +81,15 @@ def similarities(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     return np.concatenate(out)
 
 
-def expanded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's weight for every subsequence, and the words' norms."""
+def expanded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subsequences in ``words``, each word's weight for each of them, and the words' norms."""
     patterns, starts, norm = subsequences(words)
-    vectors = np.zeros((len(words), 1 << 20), dtype=np.float32)
+    patterns = list(patterns)
+    used = np.unique(np.concatenate([number for _, number, _ in patterns]))
+    vectors = np.zeros((len(words), len(used)))
     for at, number, weight in patterns:
-        np.add.at(vectors, (np.searchsorted(starts, at, side="right") - 1, number), weight)
-    return vectors, norm
+        np.add.at(vectors, (np.searchsorted(starts, at, side="right") - 1, np.searchsorted(used, number)), weight)
+    return used, vectors, norm
 
 
 def fit_machine(toxic: list[bytes], clean: list[bytes], n_landmarks: int = 160, cost: float = 10.0) -> tuple[np.ndarray, float]:
@@ -110,8 +111,10 @@ def fit_machine(toxic: list[bytes], clean: list[bytes], n_landmarks: int = 160,
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
-    expansion, norms = expanded(landmarks)
-    return ((root @ w[:-1]) / norms) @ expansion, float(w[-1])
+    used, expansion, norms = expanded(landmarks)
+    weights = np.zeros(1 << 20)
+    weights[used] = ((root @ w[:-1]) / norms) @ expansion
+    return weights, float(w[-1])
 
 
 def _examples(batches):
