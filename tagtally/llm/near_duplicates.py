@@ -98,13 +98,14 @@ def _sets(size):
     def run(batches):
         for batch in batches:
             sets = [shingles_of(text.as_py(), size) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([s.tobytes() for s in x], pa.binary()) for x in (sets, map(sketch, sets)))],
+                                             ["id", "shingles", "registers"])
     return run
 
 
 def in_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each value of ``b``, whether it is in the sorted set ``a``."""
-    return a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b
+    return a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b if len(a) else np.zeros(len(b), dtype=bool)
 
 
 def _confirm(percent):
@@ -115,19 +116,18 @@ def _confirm(percent):
                 a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
                 common = int(in_common(a, b).sum())
                 kept.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield batch.select(["group_a", "group_b"]).filter(pa.array(kept, pa.bool_()))
     return run
 
 
-def links_between(ids, groups, sets, one, other, band: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join groups, between the members ``one`` and ``other`` of a band.
+def links_between(groups, sets, registers, one, other, band: int, percent: int) -> list[tuple[int, int]]:
+    """Pairs of groups that a link joins, between the members ``one`` and ``other`` of a band.
 
     Members whose groups have become one are not compared any more. Of the rest,
     the likeliest come first, and only pairs that no full set could link are passed over.
     """
     least = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
-    groups, links = groups.copy(), []
-    registers = np.array([sketch(s) for s in sets])
+    before, groups, links = groups, groups.copy(), []
     sizes = np.array([len(s) for s in sets])
     for i in one:
         js = other[groups[other] != groups[i]]
@@ -142,7 +142,7 @@ def links_between(ids, groups, sets, one, other, band: int, percent: int) -> lis
             common = np.add.reduceat(hits, np.cumsum(sizes[now]) - sizes[now], dtype=np.int64)
             for j in now[100 * common >= percent * (sizes[i] + sizes[now] - common)]:
                 if groups[j] != groups[i]:
-                    links.append((int(ids[i]), int(ids[j])))
+                    links.append((int(before[i]), int(before[j])))
                     groups[groups == groups[j]] = groups[i]
             js = js[groups[js] != groups[i]]
     return links
@@ -153,19 +153,24 @@ def _link_blocks(percent):
         for batch in batches:
             for row in range(batch.num_rows):
                 members = batch.column("members")[row].values
-                ids, groups, second = (members.field(f).to_numpy(zero_copy_only=False) for f in ("id", "grp", "second"))
+                groups, second = (members.field(f).to_numpy(zero_copy_only=False) for f in ("grp", "second"))
                 sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in members.field("shingles")]
-                everyone = np.arange(len(ids))
+                registers = np.array([np.frombuffer(r.as_buffer(), dtype=np.uint16) for r in members.field("registers")])
+                everyone = np.arange(len(groups))
                 one, other = (everyone, everyone) if batch.column("same_block")[row].as_py() else (everyone[~second], everyone[second])
-                links = links_between(ids, groups, sets, one, other, batch.column("band")[row].as_py(), percent)
+                links = links_between(groups, sets, registers, one, other, batch.column("band")[row].as_py(), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ([], []))], ["a", "b"])
     return run
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(id, root) of all linked ids, where ``root`` is the smallest id that links lead to."""
+def connected(links: DataFrame, most_steps: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(id, root) of all linked ids, and the links left between roots.
+
+    ``root`` is the smallest id that links lead to. Each step shrinks every chain
+    of links; after ``most_steps`` some may be left, and then roots are only partly joined.
+    """
     links, steps = links.select("a", "b"), []
-    while not steps or not links.isEmpty():
+    while not steps or not (len(steps) == most_steps or links.isEmpty()):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Every id points to its smallest neighbour, unless it is smaller itself. Only links between different roots remain.
         step = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("root")).checkpoint()
@@ -175,9 +180,14 @@ def connected(links: DataFrame) -> DataFrame:
                  .where("root_a != root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct().checkpoint())
     out = steps[0]
     for step in steps[1:]:
-        out = out.join(step.select(F.col("id").alias("_id"), F.col("root").alias("_root")), F.col("root") == F.col("_id"), "left").select(
-            "id", F.coalesce("_root", "root").alias("root"))
-    return out
+        out = led_on(out, "root", step)
+    return out, links
+
+
+def led_on(df: DataFrame, group: str, roots: DataFrame) -> DataFrame:
+    """``df`` with the column ``group`` replaced by the group's root, where it has one."""
+    return (df.join(roots.select(F.col("id").alias("_id"), F.col("root").alias("_root")), F.col(group) == F.col("_id"), "left")
+            .withColumn(group, F.coalesce("_root", group)).drop("_id", "_root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, rounds: int = 2, hubs: int = 3) -> DataFrame:
@@ -208,33 +218,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = publish(spark, keys.join(shared, "key").select("key", "band", "id"), "band-members")
     involved = members.select("id").distinct().withColumnRenamed("id", "_id")
     full = publish(spark, texts.join(involved, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
-                   .mapInArrow(_sets(shingle_words), "id bigint, shingles binary"), "shingle-sets")
+                   .mapInArrow(_sets(shingle_words), "id bigint, shingles binary, registers binary"), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(full.select(F.col("id").alias(f"id_{side}"), F.col("shingles").alias(f"shingles_{side}")),
                                F.col(side) == F.col(f"id_{side}"))
-        return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm(percent), "a bigint, b bigint")
-
-    def grouped() -> DataFrame:
-        """Band members with their group so far."""
-        roots = connected(links).checkpoint()
-        return members.join(roots.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left").select(
-            "key", "band", "id", F.coalesce("root", "id").alias("grp"))
+        return (pairs.select("group_a", "group_b", "shingles_a", "shingles_b")
+                .mapInArrow(_confirm(percent), "group_a bigint, group_b bigint").toDF("a", "b"))
 
-    links = spark.createDataFrame([], "a long, b long")
+    # From here on links join groups, which stand for all their members.
+    left = spark.createDataFrame([], "a long, b long")
     current = members.withColumn("grp", F.col("id"))
     for turn in range(rounds):
         order = lambda c: F.xxhash64(c, F.lit(turn))
         hub = current.groupBy("key").agg(F.min(F.struct(order("id").alias("o"), "id", "grp")).alias("hub")).checkpoint()
-        pairs = (current.join(hub, "key").where("grp != hub.grp").groupBy(F.col("id").alias("a"))
+        pairs = (current.join(hub, "key").where("grp != hub.grp").groupBy(F.col("id").alias("a"), F.col("grp").alias("group_a"))
                  .agg(F.slice(F.array_sort(F.collect_set("hub")), 1, hubs).alias("hubs"))
-                 .select("a", F.explode("hubs.id").alias("b")).checkpoint())
-        links = links.unionByName(confirmed(pairs)).checkpoint()
-        current = grouped().checkpoint()
+                 .select("a", "group_a", F.explode("hubs").alias("hub"))
+                 .select("a", "group_a", F.col("hub.id").alias("b"), F.col("hub.grp").alias("group_b")))
+        roots, left = connected(left.unionByName(confirmed(pairs)).checkpoint(), most_steps=2)
+        current = led_on(current, "grp", roots).checkpoint()
 
     # Bands that still hold several groups: compare across groups, block by block.
-    sized = full.select(F.col("id").alias("_id"), "shingles", F.octet_length("shingles").alias("bytes"))
+    sized = full.select(F.col("id").alias("_id"), "shingles", "registers", F.octet_length("shingles").alias("bytes"))
     open_keys = (current.join(sized.select("_id", "bytes"), F.col("id") == F.col("_id")).groupBy("key")
                  .agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.sum("bytes").alias("bytes"))
                  .where("low != high").select("key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).checkpoint())
@@ -242,12 +249,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other")))
     blocks = (blocked.join(sized, F.col("id") == F.col("_id")).groupBy("key", "band", "one", "two")
-              .agg(F.collect_list(F.struct("id", "grp", "shingles", (F.col("mine") == F.col("two")).alias("second"))).alias("members"))
+              .agg(F.collect_list(F.struct("grp", "shingles", "registers", (F.col("mine") == F.col("two")).alias("second"))).alias("members"))
               .select("band", (F.col("one") == F.col("two")).alias("same_block"), "members"))
-    roots = connected(links.unionByName(blocks.mapInArrow(_link_blocks(percent), "a bigint, b bigint")).checkpoint())
+    roots, _ = connected(left.unionByName(blocks.mapInArrow(_link_blocks(percent), "a bigint, b bigint")).checkpoint())
 
-    labels = (sets.select(F.col("digest").alias("_digest"), "id").join(roots.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
-              .select("_digest", F.coalesce("root", "id").alias("root")).checkpoint())
+    groups = led_on(current.groupBy("id").agg(F.min("grp").alias("root")), "root", roots)
+    labels = led_on(sets.select(F.col("digest").alias("_digest"), F.col("id").alias("root")), "root", groups)
     return (sketches.join(labels, F.col("digest") == F.col("_digest"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
