@@ -37,17 +37,18 @@ def score_by_source(catalogue: DataFrame) -> DataFrame:
 
 def score_by_source_and_bucket(catalogue: DataFrame, edges=BUCKET_EDGES) -> DataFrame:
     """Counts and means by (source, bucket), with subtotals per source and per
-    bucket (grouping sets) and an overall row that exists even without titles."""
+    bucket and an overall row that exists even without titles, all in one pass."""
     rated = filter_rated(catalogue).select("source", episode_bucket("episodes", edges).alias("bucket"),
                                            "score")
-    sets = (rated.groupingSets([["source", "bucket"], ["source"], ["bucket"]], "source", "bucket")
+    sets = (rated.groupingSets([["source", "bucket"], ["source"], ["bucket"], []], "source", "bucket")
             .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_items"),
                  _mean_score().alias("mean_score")))
     level = (F.when(F.col("_g") == 0, "source_bucket").when(F.col("_g") == 1, "source")
-             .otherwise("bucket"))
-    subtotals = sets.select(level.alias("level"), "source", "bucket", "n_items", "mean_score")
-    # A global aggregate always yields exactly one row.
-    overall = rated.agg(F.count(F.lit(1)).alias("n_items"), _mean_score().alias("mean_score")).select(
-        F.lit("all").alias("level"), F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("int").alias("bucket"), "n_items", "mean_score")
-    return subtotals.unionByName(overall)
+             .when(F.col("_g") == 2, "bucket").otherwise("all"))
+    totals = sets.select(level.alias("level"), "source", "bucket", "n_items", "mean_score")
+    # Grouping sets give no overall row without titles, so an empty one always joins in.
+    nothing = catalogue.sparkSession.range(1).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("source"), F.lit(None).cast("int").alias("bucket"),
+        F.lit(0).cast("long").alias("n_items"), F.lit(None).cast("double").alias("mean_score"))
+    return totals.unionByName(nothing).groupBy("level", "source", "bucket").agg(
+        F.max("n_items").alias("n_items"), F.max("mean_score").alias("mean_score"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import catalogue as cat
 from tagtally.operators import groups, history, items, tags, validation
-from tagtally.plans.tables import publish
+from tagtally.plans.reports import RANKING_TABLES
+from tagtally.plans.tables import publish, write_table
+from tagtally.session import new_run_folder
 from tagtally.sources.tables import read_title_rows, table_path
 
 PIVOT = "Comedy"
@@ -47,6 +49,12 @@ def catalogue_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, cat.upsert_catalogue(empty, parsed_crawls(spark, folder)), "current_catalogue")
 
 
+def merge_crawls(spark: SparkSession, stored: DataFrame, title_rows: DataFrame) -> DataFrame:
+    """The next version of a stored current catalogue, with a new drop of crawls
+    merged in. Written as a new table; merging a drop again changes nothing."""
+    return publish(spark, cat.upsert_catalogue(stored, cat.ingest_catalogue(title_rows)), "current_catalogue")
+
+
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     return cat.display_names(title_rows(spark, folder))
 
@@ -129,12 +137,20 @@ def cotag_composite(spark: SparkSession, folder: str) -> DataFrame:
     return tags.with_composite(stored_cotag_stats(spark, folder)).select("tag", "composite")
 
 
+def write_rankings(spark: SparkSession, stats: DataFrame, prefix: str) -> DataFrame:
+    """The four rankings of ``stats``, each written as a table such as ``top_tags_by_score``."""
+    rankings, run = publish(spark, tags.tag_rankings(stats), prefix), new_run_folder(spark, prefix)
+    for ranking, suffix in RANKING_TABLES.items():
+        write_table(rankings.where(F.col("ranking") == ranking).drop("ranking"), f"{run}/{prefix}_{suffix}")
+    return rankings
+
+
 def tag_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.tag_rankings(stored_tag_stats(spark, folder))
+    return write_rankings(spark, stored_tag_stats(spark, folder), "top_tags")
 
 
 def cotag_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.tag_rankings(stored_cotag_stats(spark, folder))
+    return write_rankings(spark, stored_cotag_stats(spark, folder), "top_cotags")
 
 
 def cotag_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +197,6 @@ def drop_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report job into a fresh output folder of this run."""
     from tagtally.plans.reports import run_reports
-    from tagtally.session import new_run_folder
     return run_reports(spark, title_rows(spark, folder), new_run_folder(spark, "reports"), PIVOT)
 
 

@@ -31,6 +31,12 @@ def list_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, state(spark, folder), "list_state")
 
 
+def merge_updates(spark: SparkSession, stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The next version of a stored list state, with new feed rows merged in.
+    Written as a new table; merging the same rows again changes nothing."""
+    return publish(spark, lists.upsert_list_state(stored, lists.clean_updates(updates)), "list_state")
+
+
 def list_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return lists.list_state_as_of(feed(spark, folder), AS_OF)
 
