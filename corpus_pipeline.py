@@ -1,7 +1,8 @@
 """Turning a raw document table into packed training batches.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps, with the columns of ``documents``; the last returns the batches.
+keeps, with the columns of ``documents``; the last returns the batches with
+their bytes, which are all that training needs.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents' tokens into batches of similar lengths."""
-    return length_buckets.pack_documents(docs)
+    """Put the documents' tokens into batches of similar lengths, each piece with its own bytes."""
+    return length_buckets.pack_documents(docs, with_bytes=True)
 
 
 STAGES = [("quality", keep_good), ("near duplicates", keep_distinct), ("benchmark", drop_benchmark),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.numbering import number_in_group
+from tagtally.plans.tables import publish
 
 
 def best_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -42,7 +43,7 @@ def best_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, n_tokens: Column | None = None, max_length: int = 8192, buckets: int = 16,
-                   batch_tokens: int = 262144) -> DataFrame:
+                   batch_tokens: int = 262144, with_bytes: bool = False) -> DataFrame:
     """Assign every document's tokens to batches.
 
     ``n_tokens`` counts a document's tokens; by default its UTF-8 bytes and one
@@ -52,15 +53,31 @@ def pack_documents(docs: DataFrame, n_tokens: Column | None = None, max_length:
     batch (numbered inside its bucket), row (inside its batch). A batch holds at
     most ``batch_tokens`` padded tokens, or one piece if even that is more. Only
     the histogram, of at most ``max_length`` counts, reaches the driver.
+
+    ``with_bytes`` adds the column bytes, the piece's own part of the text in UTF-8,
+    so that the batches can be read without the documents. The end token has no
+    byte: a document's last piece has one byte less than tokens. Pieces may end
+    inside a character. It needs the default ``n_tokens``.
     """
+    if with_bytes and n_tokens is not None:
+        raise ValueError("with_bytes needs tokens that are bytes")
     if n_tokens is None:
         n_tokens = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     last = F.greatest(F.ceil(F.col("_all") / max_length) - 1, F.lit(0)).cast("int")
-    pieces = (docs.select("doc_id", n_tokens.cast("long").alias("_all"))
-              .select("doc_id", "_all", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-              .withColumn("first_token", F.col("piece").cast("long") * max_length)
+    numbers = F.sequence(F.lit(0), last)
+    counted = docs.select("doc_id", n_tokens.cast("long").alias("_all"), *(["text"] if with_bytes else []))
+    if with_bytes:
+        text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+        cut = F.transform(numbers, lambda i: F.struct(
+            i.alias("piece"), F.substring(text, i * max_length + 1, F.lit(max_length)).alias("bytes")))
+        cut = counted.select("doc_id", "_all", F.inline(cut))
+    else:
+        cut = counted.select("doc_id", "_all", F.explode(numbers).alias("piece"))
+    pieces = (cut.withColumn("first_token", F.col("piece").cast("long") * max_length)
               .withColumn("n_tokens", F.least(F.col("_all") - F.col("first_token"), F.lit(max_length)))
-              .drop("_all").checkpoint())
+              .drop("_all"))
+    # As a table of columns, the pieces can be counted without reading their bytes.
+    pieces = publish(docs.sparkSession, pieces, "pieces") if with_bytes else pieces.checkpoint()
     histogram = {r.n_tokens: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     bounds = best_bounds(histogram, buckets) or [1]
     lengths = F.array(*[F.lit(b).cast("long") for b in bounds])
