@@ -30,9 +30,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row from a benchmark item."""
+    """Drop documents that hold ten words in a row from a benchmark item, or are a shorter item as a whole."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = phrase_index.find_phrases(docs, items).where(F.size("items") > 0).select(F.col("doc_id").alias("_id"))
+    found = phrase_index.find_phrases(docs, items, short_inside=False)
+    leaks = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_id"))
     return docs.join(leaks, F.col("doc_id") == F.col("_id"), "left_anti")
 
 

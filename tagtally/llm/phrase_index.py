@@ -94,7 +94,7 @@ class Postings:
         return found
 
 
-def _search(phrases, length, reach):
+def _search(phrases, length, reach, short_inside):
     margin = max(length, reach) + 1
     gap = np.full(margin, GAP, dtype=np.int64)
 
@@ -118,6 +118,8 @@ def _search(phrases, length, reach):
                 hits = postings.exact(phrase)
                 rows = np.searchsorted(starts, hits, side="right") - 1
                 for row, first in zip(rows.tolist(), (hits - starts[rows]).tolist()):
+                    if len(phrase) < length and not short_inside and len(phrase) < n[row]:
+                        continue
                     spans[row].add((first, first + len(phrase)))
                     items[row].update(owners)
                 if reach:
@@ -145,17 +147,18 @@ def merged(spans) -> list[tuple[int, int]]:
 
 
 def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int = 0,
-                 block_windows: int = 50_000) -> DataFrame:
+                 block_windows: int = 50_000, short_inside: bool = True) -> DataFrame:
     """Which passages of ``items`` (item_id, text) occur in which ``docs``.
 
     Words are runs of digits, letters and non-ASCII characters with A-Z
     lower-cased. Each run of ``length`` words of an item is a phrase, and so is
-    an item of fewer words. Returns per document: doc_id, n_words, spans (array of
-    start and end word numbers covered by exact matches, which may overlap if
-    several blocks found them), items (sorted ids of the items matched exactly) and
-    near_items (with ``reach`` above 0: those with a phrase whose words all lie
-    within ``reach`` words of its rarest one). A null text has no words and an item
-    without id takes no part; repeated doc_ids come back as one row for each
+    an item of fewer words; without ``short_inside``, such an item only matches
+    exactly where it is the whole document. Returns per document: doc_id, n_words,
+    spans (array of start and end word numbers covered by exact matches, which may
+    overlap if several blocks found them), items (sorted ids of the items matched
+    exactly) and near_items (with ``reach`` above 0: those with a phrase whose words
+    all lie within ``reach`` words of its rarest one). A null text has no words and
+    an item without id takes no part; repeated doc_ids come back as one row for each
     distinct number of words.
 
     About ``block_windows`` phrases are searched at a time, so memory stays
@@ -173,7 +176,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).collect()
         phrases = context.broadcast(Phrases([(r.item_id, [bytes(w) for w in r.words]) for r in rows]))
-        part = docs.select("doc_id", text.alias("text")).mapInArrow(_search(phrases, length, reach), schema)
+        part = docs.select("doc_id", text.alias("text")).mapInArrow(_search(phrases, length, reach, short_inside), schema)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found
