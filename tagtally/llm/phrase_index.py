@@ -80,17 +80,19 @@ class Postings:
         return starts
 
     def near(self, phrase: np.ndarray, reach: int) -> np.ndarray:
-        """Positions of the rarest term with every other term at most ``reach`` words away, in any order."""
-        rarest = phrase[self.counts[phrase].argmin()]
-        found = self.of(rarest)
-        for term in np.unique(phrase[phrase != rarest]):
+        """Positions of the rarest term with all the phrase's words at most ``reach`` words away, in any order.
+
+        A term that the phrase repeats must be there as often.
+        """
+        terms, times = np.unique(phrase, return_counts=True)
+        order = np.argsort(self.counts[terms], kind="stable")
+        found = self.of(terms[order[0]])
+        for term, least in zip(terms[order], times[order]):
+            if not len(found):
+                break
             own = self.of(term)
-            if not len(found) or not len(own):
-                return found[:0]
-            after = np.searchsorted(own, found)
-            left = np.abs(found - own[np.maximum(after - 1, 0)])
-            right = np.abs(own[np.minimum(after, len(own) - 1)] - found)
-            found = found[np.minimum(left, right) <= reach]
+            around = np.searchsorted(own, found + reach, side="right") - np.searchsorted(own, found - reach)
+            found = found[around >= least]
         return found
 
 
@@ -118,13 +120,13 @@ def _search(phrases, length, reach, short_inside):
                 hits = postings.exact(phrase)
                 rows = np.searchsorted(starts, hits, side="right") - 1
                 for row, first in zip(rows.tolist(), (hits - starts[rows]).tolist()):
-                    if len(phrase) < length and not short_inside and len(phrase) < n[row]:
-                        continue
-                    spans[row].add((first, first + len(phrase)))
-                    items[row].update(owners)
+                    if len(phrase) == length or short_inside or len(phrase) == n[row]:
+                        spans[row].add((first, first + len(phrase)))
+                        items[row].update(owners)
                 if reach:
-                    for row in (np.searchsorted(starts, postings.near(phrase, reach), side="right") - 1).tolist():
-                        close[row].update(owners)
+                    for row in np.unique(np.searchsorted(starts, postings.near(phrase, reach), side="right") - 1).tolist():
+                        if len(phrase) == length or short_inside or len(phrase) == n[row]:
+                            close[row].update(owners)
             names = block.items
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(n, pa.int64()),
@@ -153,7 +155,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
     Words are runs of digits, letters and non-ASCII characters with A-Z
     lower-cased. Each run of ``length`` words of an item is a phrase, and so is
     an item of fewer words; without ``short_inside``, such an item only matches
-    exactly where it is the whole document. Returns per document: doc_id, n_words,
+    a document of as many words. Returns per document: doc_id, n_words,
     spans (array of start and end word numbers covered by exact matches, which may
     overlap if several blocks found them), items (sorted ids of the items matched
     exactly) and near_items (with ``reach`` above 0: those with a phrase whose words

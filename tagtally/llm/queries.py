@@ -60,12 +60,15 @@ def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats ten-word passages of benchmark items, and of which ones."""
-    found = phrase_index.find_phrases(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    """How much of each document repeats ten-word passages of benchmark items, and of which ones.
+
+    near_items also has the items whose passages have other words put in between or their words reordered.
+    """
+    found = phrase_index.find_phrases(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), reach=20)
     hit = phrase_index.words_covered("spans")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
-                        (hit > 0).alias("contaminated"))
+                        (hit > 0).alias("contaminated"), "near_items")
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
