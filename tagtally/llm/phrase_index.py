@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.plans.tables import publish
+
 # Lower-cases A-Z, keeps digits, a-z and all non-ASCII bytes, and turns everything else into blanks.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
@@ -105,7 +107,7 @@ def _search(phrases, length, reach, short_inside):
         get = block.vocabulary.get
         for batch in batches:
             parts, counts, n = [gap], [], []
-            for text in batch.column(1):
+            for text in batch.column("text"):
                 terms = np.fromiter((get(w, GAP) for w in words_of(text.as_py())), dtype=np.int64)
                 parts += [terms, gap]
                 n.append(len(terms))
@@ -128,12 +130,13 @@ def _search(phrases, length, reach, short_inside):
                         if len(phrase) == length or short_inside or len(phrase) == n[row]:
                             close[row].update(owners)
             names = block.items
+            keys = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(n, pa.int64()),
+                *(batch.column(name) for name in keys), pa.array(n, pa.int64()),
                 pa.array([[{"start": a, "end": b} for a, b in merged(s)] for s in spans],
                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 *(pa.array([[names[i] for i in sorted(s)] for s in found], pa.list_(pa.string())) for found in (items, close))],
-                ["doc_id", "n_words", "spans", "items", "near_items"])
+                [*keys, "n_words", "spans", "items", "near_items"])
     return run
 
 
@@ -160,8 +163,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
     overlap if several blocks found them), items (sorted ids of the items matched
     exactly) and near_items (with ``reach`` above 0: those with a phrase whose words
     all lie within ``reach`` words of its rarest one). A null text has no words and
-    an item without id takes no part; repeated doc_ids come back as one row for each
-    distinct number of words.
+    an item without id takes no part. Each row of ``docs`` comes back as one row,
+    whatever its doc_id.
 
     About ``block_windows`` phrases are searched at a time, so memory stays
     bounded however many items there are. An item's windows may spread over blocks.
@@ -171,19 +174,22 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
                .mapInArrow(_windows(length), "item_id string, words array<binary>").checkpoint())
     blocks = windows.count() // block_windows + 1
     context = docs.sparkSession.sparkContext
-    id_type = dict(docs.dtypes)["doc_id"]
-    schema = (f"doc_id {id_type}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, "
-              "items array<string>, near_items array<string>")
+    texts = docs.select("doc_id", text.alias("text"))
+    if blocks > 1:  # what the blocks find in a row is put together by a key stored with it
+        texts = publish(docs.sparkSession, texts.withColumn("row", F.monotonically_increasing_id()), "keyed-texts")
+    keys = [name for name in texts.columns if name != "text"]
+    schema = (", ".join(f"{name} {dict(texts.dtypes)[name]}" for name in keys)
+              + ", n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>, near_items array<string>")
     found = None
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).collect()
         phrases = context.broadcast(Phrases([(r.item_id, [bytes(w) for w in r.words]) for r in rows]))
-        part = docs.select("doc_id", text.alias("text")).mapInArrow(_search(phrases, length, reach, short_inside), schema)
+        part = texts.mapInArrow(_search(phrases, length, reach, short_inside), schema)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found
     flat = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy("doc_id", "n_words").agg(flat("spans"), flat("items"), flat("near_items"))
+    return found.groupBy(*keys, "n_words").agg(flat("spans"), flat("items"), flat("near_items")).drop("row")
 
 
 def words_covered(spans="spans"):
