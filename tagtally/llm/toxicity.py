@@ -3,15 +3,17 @@
 Two words are alike if they share subsequences of four letters; each gap makes
 a shared subsequence count less. So an insult is still recognised with letters
 put in between or with another ending, and punctuation inside a word is skipped
-altogether. A support vector machine over this kernel learns which words are
-toxic from labelled texts. Nystroem landmarks keep it small: the kernel is
+altogether. Neighbouring words are also compared written as one, so an insult may
+be split by blanks or consist of several harmless words. A support vector machine
+over this kernel learns which of these are toxic from labelled texts. Nystroem landmarks keep it small: the kernel is
 approximated by similarities to a few landmark words, and since the decision is
 linear in those, it folds into one weight for each subsequence.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import re
+from itertools import combinations, zip_longest
 from zlib import crc32
 
 import numpy as np
@@ -29,11 +31,13 @@ CODES = bytes(BLANK if b in b" \t\n\r\x0b\x0c" else (b | 32) - 96 if 65 <= b <=
               for b in range(256))
 SKIPPED = bytes(b for b in range(256) if b not in b" \t\n\r\x0b\x0c" and not (65 <= b <= 90 or 97 <= b <= 122 or 128 <= b < 192))
 LONGEST = 64  # longer words are cut into pieces of this length
+SPELLED = re.compile(rb"(?<![^ ])[^ ](?: +[^ ](?![^ ]))+")  # single letters with blanks between them
+MOST_JOINED = 50_000  # words whose neighbours are joined at once
 
 
 def coded_words(text: bytes) -> list[bytes]:
-    """The text's words as letter codes, without anything that is no letter."""
-    words = [w for w in text.translate(CODES, SKIPPED).split(b" ") if w]
+    """The text's words as letter codes, without anything that is no letter; single letters in a row are one word."""
+    words = [w for w in SPELLED.sub(lambda m: m[0].replace(b" ", b""), text.translate(CODES, SKIPPED)).split(b" ") if w]
     if max(map(len, words), default=0) <= LONGEST:
         return words
     return [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
@@ -59,12 +63,58 @@ def subsequences(words: list[bytes]):
 def decide(words: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
     """The machine's decision value for each word."""
     patterns, starts, norm = subsequences(words)
-    total = np.zeros(int(starts[-1]) + LONGEST + 2 + SPAN, dtype=np.float64)
+    total = np.zeros(int(starts[-1]) + len(words[-1]) + 2 + SPAN, dtype=np.float64)
     for at, number, weight in patterns:
         total[at] += weight * weights[number]
     return np.add.reduceat(total, starts) / norm + bias
 
 
+def decide_joined(texts: list[list[bytes]], weights: np.ndarray, bias: float) -> np.ndarray:
+    """The largest decision value in each text for neighbouring words written as one, -3 where there are none.
+
+    These are every two words, and every three that a subsequence can reach across.
+    Running sums over the letters, one for each length of subsequences, give the
+    same values as ``decide`` without writing the words out.
+    """
+    counts = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    words = [w for text in texts for w in text]
+    out = np.full(len(texts), -3.0)
+    if len(words) < 2:
+        return out
+    owner = np.repeat(np.arange(len(texts)), counts)
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    ends = np.cumsum(sizes) + SPAN
+    starts = ends - sizes
+    edge = bytes(SPAN)
+    letters = np.frombuffer(edge + b"".join(words) + edge, dtype=np.uint8).astype(np.int32)
+    second, third, first = letters << 10, letters << 5, letters << 15
+    n = len(letters) - SPAN
+    sums, opening, closing, both = ({d: 0.0 for d in range(3, SPAN)} for _ in range(4))
+    for _, i, j, d in OFFSETS:
+        weight = DECAY ** (d + 1)
+        sums[d] += weight * weights[first[:n] | second[i:n + i] | third[j:n + j] | letters[d:n + d]]
+        after_start = START << 15 | second[starts + i - 1] | third[starts + j - 1]
+        opening[d] += weight * weights[after_start | letters[starts + d - 1]]
+        both[d] += weight * weights[after_start | END]
+        closing[d] += weight * weights[first[ends - d] | second[ends - d + i] | third[ends - d + j] | END]
+    sums = {d: np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)]) for d, x in sums.items()}
+    for more in (1, 2):
+        one = np.flatnonzero(owner[:-more] == owner[more:])
+        if more == 2:
+            one = one[sizes[one + 1] <= SPAN - 2]
+        if not len(one):
+            continue
+        start, end = starts[one], ends[one + more]
+        size, total, norm = end - start, 0.0, 1e-12
+        for d in range(3, SPAN):
+            total += (sums[d][np.maximum(end - d, start)] - sums[d][start]
+                      + np.where(d <= size, opening[d][one] + closing[d][one + more], 0) + np.where(d == size + 1, both[d][one], 0))
+        for o in OFFSETS:
+            norm += DECAY ** (2 * o[3] + 2) * np.maximum(size + 2 - o[3], 0)
+        np.maximum.at(out, owner[one], total / np.sqrt(norm) + bias)
+    return out
+
+
 def similarities(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Kernel values of each word with each landmark."""
     used, vectors, norms = expanded(landmarks)
@@ -117,18 +167,35 @@ def fit_machine(toxic: list[bytes], clean: list[bytes], n_landmarks: int = 160,
     return weights, float(w[-1])
 
 
-def _examples(batches):
-    """Each text's distinct words with a number for their neighbours, so that copies of a sentence count once."""
-    for batch in batches:
-        words, around, toxic = [], [], []
-        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-            own = coded_words(text.as_py())
-            seen = {w: crc32(a + b" " + b) for a, w, b in zip([b"", *own], own, [*own[1:], b""])}
-            words += seen.keys()
-            around += seen.values()
-            toxic += [label] * len(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(around, pa.int64()), pa.array(toxic, pa.int32())],
-                                         ["word", "around", "toxic"])
+def _examples(insults=None, wanted=None):
+    """Each text's distinct words with a number for their neighbours, so that copies of a sentence count once.
+
+    With ``insults``, the joined words are returned in place of the words, except those around an insult,
+    and with ``wanted`` only those in it and one in 64 of the others.
+    """
+    def run(batches):
+        for batch in batches:
+            words, around, toxic = [], [], []
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                own = coded_words(text.as_py())
+                padded = [b"", *own, b""]
+                if insults is None:
+                    seen = {w: crc32(a + b" " + b) for a, w, b in zip(padded, own, padded[2:])}
+                else:
+                    seen = {}
+                    for i in range(1, len(own)):
+                        for n in (2, 3):
+                            part = padded[i:i + n]
+                            if i + n <= len(own) + 1 and (n == 2 or len(part[1]) <= SPAN - 2) and insults.isdisjoint(part):
+                                word = b"".join(part)
+                                if wanted is None or word in wanted or crc32(word) % 64 == 0:
+                                    seen[word] = crc32(padded[i - 1] + b" " + padded[i + n])
+                words += seen.keys()
+                around += seen.values()
+                toxic += [label] * len(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(around, pa.int64()), pa.array(toxic, pa.int32())],
+                                             ["word", "around", "toxic"])
+    return run
 
 
 def _strongest(machine):
@@ -136,9 +203,10 @@ def _strongest(machine):
         weights, bias = machine.value
         known: dict[bytes, float] = {}
         for batch in batches:
-            top, second, kinds = [], [], []
+            top, second, kinds, joined, waiting, n_waiting = [], [], [], [], [], 0
             for text in batch.column("_text"):
-                own = set(coded_words(text.as_py()))
+                words = coded_words(text.as_py())
+                own = set(words)
                 if new := [w for w in own if w not in known]:
                     for i in range(0, len(new), 20_000):
                         known.update(zip(new[i:i + 20_000], decide(new[i:i + 20_000], weights, bias).tolist()))
@@ -148,6 +216,16 @@ def _strongest(machine):
                 kinds.append(float(np.log1p(len(own))))
                 if len(known) > 300_000:
                     known.clear()
+                if len(words) > MOST_JOINED:  # parts that share two words
+                    parts = [words[i:i + MOST_JOINED + 2] for i in range(0, len(words), MOST_JOINED)]
+                    top[-1] = max(top[-1], *(float(decide_joined([part], weights, bias)[0]) for part in parts))
+                    words = []
+                waiting.append(words)
+                n_waiting += len(words)
+                if n_waiting > MOST_JOINED:
+                    joined.append(decide_joined(waiting, weights, bias))
+                    waiting, n_waiting = [], 0
+            top = np.maximum(top, np.concatenate([*joined, decide_joined(waiting, weights, bias)]))
             kept = [i for i, name in enumerate(batch.schema.names) if name != "_text"]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + [pa.array(v, pa.float64()) for v in (top, second, kinds)],
                                              [batch.schema.names[i] for i in kept] + ["top", "second", "kinds"])
@@ -162,7 +240,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, thresh
     holds are learnt from, about ``max_labelled`` of them at most, chosen by a hash
     of doc_id. Words seen in at least ``least_contexts`` different contexts of
     toxic texts, and hardly in others, are toxic examples; words of other texts are
-    clean ones, ``max_words`` in all. A part of the sample is kept back to turn the
+    clean ones, ``max_words`` in all. Neighbouring words without such a word among
+    them are examples too, a fifth as many, and need twice the contexts. A part of the sample is kept back to turn the
     two strongest words of a text into a probability.
 
     A null text counts as empty. Without examples of both kinds, every score is
@@ -176,20 +255,33 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, thresh
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     within = min(1.0, max_labelled / max(n, 1))
     sample = learnt.where(share < within).select("_text", "_toxic", (share < within * 0.7).alias("_fit")).checkpoint()
-    words = (sample.where("_fit").select("_text", "_toxic").mapInArrow(_examples, "word binary, around bigint, toxic int")
-             .groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 1, F.col("around"))).alias("bad"),
-                                  F.count_distinct(F.when(F.col("toxic") == 0, F.col("around"))).alias("good")).checkpoint())
-    is_toxic = (F.col("bad") >= least_contexts) & (F.col("bad") > 10 * F.col("good"))
     order = F.xxhash64("word")
-    toxic = [bytes(r.word) for r in words.where(is_toxic).orderBy(F.desc("bad"), order).limit(max_words // 10).collect()]
-    # Half of the clean examples are the commonest words, the others stand for the many rare ones.
-    clean_words = words.where("good > 0").where(~is_toxic)
-    clean = [bytes(r.word) for by in (F.desc("good"), order)
-             for r in clean_words.orderBy(by, order).limit(max_words * 9 // 20).collect()]
-    if not toxic or not clean:
+    examples = "word binary, around bigint, toxic int"
+    fit = sample.where("_fit").select("_text", "_toxic")
+
+    def learn(least: int, most: int, *joined: frozenset) -> tuple[list[bytes], list[bytes]]:
+        is_toxic = (F.col("bad") >= least) & (F.col("bad") > 10 * F.col("good"))
+        words = (fit.mapInArrow(_examples(*joined), examples)
+                 .groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 1, F.col("around"))).alias("bad"),
+                                      F.count_distinct(F.when(F.col("toxic") == 0, F.col("around"))).alias("good")).checkpoint())
+        toxic = [bytes(r.word) for r in words.where(is_toxic).orderBy(F.desc("bad"), order).limit(most // 10).collect()]
+        # Half of the clean examples are the commonest words, the others stand for the many rare ones.
+        clean_words = words.where("good > 0").where(~is_toxic)
+        return toxic, [bytes(r.word) for by in (F.desc("good"), order)
+                       for r in clean_words.orderBy(by, order).limit(most * 9 // 20).collect()]
+
+    toxic, clean = learn(least_contexts, max_words)
+    # There are so many joined words that some are in a few toxic texts only by chance.
+    insults, least = frozenset(toxic), 2 * least_contexts
+    # Only what toxic texts repeat can be an example of them, so not all joined words need counting in the others.
+    repeated = (fit.where("_toxic = 1").mapInArrow(_examples(insults), examples).groupBy("word")
+                .agg(F.count_distinct("around").alias("bad")).where(F.col("bad") >= least).select("word").collect())
+    toxic_joined, clean_joined = learn(least, max_words // 5, insults, frozenset(bytes(r.word) for r in repeated))
+    if not (toxic or toxic_joined) or not clean:
         return docs.select("doc_id", F.lit(n_toxic / max(n, 1)).alias("score")).withColumn(
             "predicted", (F.col("score") >= threshold).cast("int"))
-    mixed = [w for pair in zip(clean, clean[len(clean) // 2:]) for w in pair]
+    toxic = [w for pair in zip_longest(toxic, toxic_joined) for w in pair if w]
+    mixed = [w for pair in zip(clean, clean[len(clean) // 2:]) for w in pair] + clean_joined
     weights, bias = fit_machine(toxic, list(dict.fromkeys(mixed)))
     machine = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
     columns = ["top", "second", "kinds"]
