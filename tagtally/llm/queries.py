@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import (byte_model, length_buckets, near_duplicates, phrase_index, pivot_search, quality, secrets,
+from tagtally.llm import (byte_model, language, length_buckets, near_duplicates, phrase_index, pivot_search, quality, secrets,
                           sharding, suffix_dedup, toxicity)
 from tagtally.session import checkpoint_root
 from tagtally.sources.tables import table_path
@@ -89,3 +89,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     scored = toxicity.score_toxicity(docs, _read(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of them."""
+    held_out = _fold(4) == 2
+    found = language.identify_languages(_read(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
