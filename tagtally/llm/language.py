@@ -124,7 +124,8 @@ def identify_languages(docs: DataFrame, learn: Column, clusters: int = 4, max_le
     rarity = np.log((1 + n_learnt) / (1 + np.array([seen.get(g, 0) for g in range(GRAMS)]))).astype(np.float32) + np.float32(0.1)
 
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(sizes, "lang").where(chance * F.col("n") < max_learnt).select("lang", "text")
+    # One row per language is far less than the centroids that go to every task anyway.
+    sample = known.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < max_learnt).select("lang", "text")
     found = (sample.mapInArrow(_vectors(rarity), "lang string, vector binary").groupBy("lang")
              .applyInPandas(_clusters(clusters), "lang string, centroid binary, limit double").orderBy("lang", "centroid").collect())
     if not found:
