@@ -1,4 +1,4 @@
-"""Normalisation of watch-list statuses."""
+"""Normalisation of watch-list statuses and user scores."""
 
 from __future__ import annotations
 
@@ -32,3 +32,9 @@ def is_canonical_status(c) -> Column:
     """True when the text is written exactly as one of ``STATUSES``."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isin(*STATUSES)
+
+
+def clean_score(c) -> Column:
+    """A user score 1-10; anything else (0 included) is NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.between(1, 10), c)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.histogram import median_slot
 from tagtally.functions.parse import UNKNOWN, utc_date, utc_month
-from tagtally.functions.status import STATUSES, is_canonical_status, normalize_status
+from tagtally.functions.status import STATUSES, clean_score, is_canonical_status, normalize_status
 from tagtally.operators.catalogue import latest_per_key
 from tagtally.operators.sequence import with_previous
 
@@ -32,12 +32,6 @@ def timestamp_utc(value: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def clean_score(c) -> Column:
-    """A user score 1-10; anything else (0 included) is NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.between(1, 10), c)
-
-
 def clean_updates(feed: DataFrame) -> DataFrame:
     """Feed rows with normalised status and cleaned score."""
     return feed.select("update_id", "user_id", "anime_id", normalize_status("status").alias("status"),

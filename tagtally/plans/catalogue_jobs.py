@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.operators import catalogue as cat
-from tagtally.operators import groups, history, items, tags, validation
+from tagtally.operators import details, groups, history, items, loads, tags, validation
 from tagtally.plans.reports import RANKING_TABLES
 from tagtally.plans.tables import publish, write_table
 from tagtally.session import new_run_folder
@@ -203,3 +203,35 @@ def catalogue_report_run(spark: SparkSession, folder: str) -> DataFrame:
 def title_score_model(spark: SparkSession, folder: str) -> DataFrame:
     from tagtally.operators.models import title_score_model as fit_and_score
     return fit_and_score(stored_current(spark, folder))
+
+
+def catalogue_monthly_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all drops month by month into a new stored catalogue; returns the load log."""
+    return merge_months(spark, parsed_crawls(spark, folder), f"{new_run_folder(spark, 'monthly-merge')}/catalogue")
+
+
+def merge_months(spark: SparkSession, crawls: DataFrame, table: str) -> DataFrame:
+    """Load typed crawls into the new catalogue table at ``table``, one load per month of their drops, and log it.
+
+    The crawls are first written by month, so that each load reads its own files only.
+    """
+    months = write_by_month(crawls.where("item_id IS NOT NULL").withColumn("_month", loads.drop_month("drop_file")), new_run_folder(spark, "drops"))
+    for number, row in enumerate(months.select("_month").distinct().orderBy("_month").collect()):
+        loads.merge_load(spark, table, months.where(F.col("_month").eqNullSafe(F.lit(row[0]).cast("date"))).drop("_month"), number, row[0])
+    return publish(spark, loads.load_log(spark, table), "load_log")
+
+
+def write_by_month(crawls: DataFrame, path: str) -> DataFrame:
+    crawls.write.partitionBy("_month").parquet(path)
+    return crawls.sparkSession.read.schema(crawls.schema).parquet(path)
+
+
+def catalogue_details_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(spark, details.catalogue_details(title_rows(spark, folder)), "catalogue_details")
+
+
+def catalogue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each title's descriptive fields, written as a table."""
+    crawls = publish(spark, parsed_crawls(spark, folder).where("item_id IS NOT NULL").select(
+        "item_id", "crawled_at", "drop_file", *history.VERSION_FIELDS), "crawls")
+    return publish(spark, history.catalogue_history(crawls), "catalogue_history")

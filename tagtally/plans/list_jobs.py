@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.operators import approx, lists
+from tagtally.operators import approx, audience, lists, next_title, retention
 from tagtally.plans.catalogue_jobs import current, parsed_crawls, stored_current
 from tagtally.plans.tables import publish
 from tagtally.sources.tables import read_list_entries, read_title_lines, table_path
@@ -133,3 +133,25 @@ def user_title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_tag_activity(spark: SparkSession, folder: str) -> DataFrame:
     return lists.monthly_tag_activity(feed(spark, folder), stored_current(spark, folder))
+
+
+def next_title_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles by the long-run share of viewers that consecutive completions bring them."""
+    stored = publish(spark, state(spark, folder).where("status = 'Completed'"), "completed")
+    steps = publish(spark, next_title.completion_steps(stored), "steps")
+    ranked = next_title.long_run_shares(steps)
+    return publish(spark, ranked.withColumnsRenamed({"node": "anime_id", "score": "rank_score"}), "next_title_rank")
+
+
+def episode_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(spark, retention.episode_retention_curve(state(spark, folder)), "episode_retention")
+
+
+def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.user_cohort_retention(feed(spark, folder))
+
+
+def rolling_title_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users of each title in the last 28 days, from stored daily sketches."""
+    daily = publish(spark, audience.daily_audience(feed(spark, folder)), "daily_audience")
+    return publish(spark, audience.rolling_audience(daily), "rolling_audience")

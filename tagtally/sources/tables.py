@@ -1,4 +1,4 @@
-"""Schema-enforced readers of the three landing tables.
+"""Schema-enforced readers of the landing tables.
 
 Reading with an explicit schema avoids inference, binds Parquet columns by name
 (so file column order does not matter) and lets Catalyst prune columns and push
@@ -42,6 +42,13 @@ LIST_ENTRY_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+TITLE_RATING_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("anime_id", T.LongType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("rated_at", T.TimestampType()),
+])
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
@@ -61,3 +68,8 @@ def read_title_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_list_entries(spark: SparkSession, path: str) -> DataFrame:
     """The watch-list update feed."""
     return spark.read.schema(LIST_ENTRY_SCHEMA).parquet(path)
+
+
+def read_title_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Rating histories taken over from a partner site."""
+    return spark.read.schema(TITLE_RATING_SCHEMA).parquet(path)

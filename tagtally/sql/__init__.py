@@ -15,7 +15,7 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-SHARED = ("catalogue", "list_state")
+SHARED = ("catalogue", "history", "list_state")
 
 
 def _read(name: str) -> str:

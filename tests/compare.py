@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("title_rows", "title_lines", "list_entries")
+TABLES = ("title_rows", "title_lines", "list_entries", "title_ratings")
 
 
 def _norm(v):
