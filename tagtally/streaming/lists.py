@@ -108,42 +108,54 @@ def read_title_counts_table(spark: SparkSession, table: str) -> DataFrame | None
                      F.try_divide(F.col("score_sum").cast("double"), F.col("n_scored")).alias("mean_score"))
 
 
+COPY_SCHEMA = "updated_us bigint, status string, user_id bigint"
+
+
+def _copy_order(updated_us, status, user_id) -> tuple:
+    return (updated_us, status is not None, status or "", user_id)
+
+
+def _counted_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    old = state.get if state.exists else None
+    copies = [(int(t), None if pd.isna(s) else s, int(u)) for rows in batches
+              for t, s, u in zip(rows["updated_us"], rows["status"], rows["user_id"])]
+    best = max(copies, key=lambda c: _copy_order(*c))
+    if old is not None and _copy_order(*old) >= _copy_order(*best):
+        return
+    state.update(best)
+    moves = [(*best, 1)] + ([(*old, -1)] if old is not None else [])
+    yield pd.DataFrame(moves, columns=["updated_us", "status", "user_id", "sign"])
+
+
 def start_daily_status_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Updates and distinct users per UTC day (one-day event-time windows on
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Count each user's updates per UTC day (one-day event-time windows on
     updated_at) and normalised status, however late the rows arrive.
 
-    Two queries share the landing folder: one de-duplicates update ids and
-    counts updates per window, the other de-duplicates (day, status, user) and
-    counts users. Both keep their state in their own checkpoint and append
-    absolute counts; ``read_daily_status_table`` joins the two tables.
+    Copies of one update may disagree. The state of each update remembers the
+    copy that counts: the one with the greatest updated_at, then status, then
+    user. A greater copy takes the count of the old one away and adds its own.
+    The sums per (day, status, user) are appended as absolute numbers, from which
+    ``read_daily_status_table`` derives updates and distinct users.
     """
-    ups = _updates(spark, landing, max_files_per_trigger)
-    n_updates = (ups.dropDuplicates(["update_id"])
-                 .groupBy(F.window("updated_at", "1 day").alias("w"), "status")
-                 .agg(F.count(F.lit(1)).alias("n_updates"))
-                 .select(utc_date(F.col("w.start")).alias("day"), "status", "n_updates"))
-    n_users = (ups.select(utc_date("updated_at").alias("day"), "status", "user_id")
-               .dropDuplicates(["day", "status", "user_id"])
-               .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_users")))
+    ups = _updates(spark, landing, max_files_per_trigger).select(
+        "update_id", F.unix_micros("updated_at").alias("updated_us"), "status", "user_id")
+    moves = ups.groupBy("update_id").applyInPandasWithState(
+        _counted_copy, f"{COPY_SCHEMA}, sign int", COPY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    counts = (moves.groupBy(F.window(F.timestamp_micros("updated_us"), "1 day").alias("w"), "status", "user_id")
+              .agg(F.sum("sign").alias("n")).select(utc_date(F.col("w.start")).alias("day"), "status", "user_id", "n"))
 
-    def sink(name):
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            append_batch(batch, f"{table}/{name}", batch_id)
-        return upsert
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table, batch_id)
 
-    q1 = start(n_updates.writeStream.outputMode("update").foreachBatch(sink("updates")), f"{checkpoint}/updates", trigger)
-    q2 = start(n_users.writeStream.outputMode("update").foreachBatch(sink("users")), f"{checkpoint}/users", trigger)
-    return q1, q2
+    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_daily_status_table(spark: SparkSession, table: str) -> DataFrame | None:
-    a = read_latest(spark, f"{table}/updates", ["day", "status"])
-    b = read_latest(spark, f"{table}/users", ["day", "status"])
-    if a is None or b is None:
-        return None
-    joined = a.join(b, (a["day"] == b["day"]) & a["status"].eqNullSafe(b["status"]))
-    return joined.select(a["day"], a["status"], a["n_updates"], b["n_users"])
+    """Updates and distinct users per day and status."""
+    counts = read_latest(spark, table, ["day", "status", "user_id"])
+    return None if counts is None else counts.where("n > 0").groupBy("day", "status").agg(
+        F.sum("n").alias("n_updates"), F.count("*").alias("n_users"))
 
 
 def start_windowed_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,

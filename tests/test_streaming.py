@@ -101,8 +101,7 @@ def test_list_state_and_counts_restart(spark, scratch, feed_files):
         land(spark, part, LIST_ENTRY_SCHEMA, f"{landing}/{i:03d}")
         run_to_end(sl.start_list_state(spark, f"{landing}/*", f"{scratch}/state", f"{scratch}/c1", max_files_per_trigger=1))
         run_to_end(sl.start_title_counts(spark, f"{landing}/*", f"{scratch}/counts", f"{scratch}/c2", max_files_per_trigger=1))
-        for q in sl.start_daily_status_updates(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/c3", max_files_per_trigger=1):
-            run_to_end(q)
+        run_to_end(sl.start_daily_status_updates(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/c3", max_files_per_trigger=1))
     everything = spark.read.schema(LIST_ENTRY_SCHEMA).parquet(f"{landing}/*")
     state = lists.list_state(everything)
     assert same(sl.read_list_state_table(spark, f"{scratch}/state"), state)
