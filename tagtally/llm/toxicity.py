@@ -167,11 +167,10 @@ def fit_machine(toxic: list[bytes], clean: list[bytes], n_landmarks: int = 160,
     return weights, float(w[-1])
 
 
-def _examples(insults=None, wanted=None):
+def _examples(insults=None):
     """Each text's distinct words with a number for their neighbours, so that copies of a sentence count once.
 
-    With ``insults``, the joined words are returned in place of the words, except those around an insult,
-    and with ``wanted`` only those in it and one in 64 of the others.
+    With ``insults``, the joined words are returned in place of the words, except those around an insult.
     """
     def run(batches):
         for batch in batches:
@@ -187,9 +186,7 @@ def _examples(insults=None, wanted=None):
                         for n in (2, 3):
                             part = padded[i:i + n]
                             if i + n <= len(own) + 1 and (n == 2 or len(part[1]) <= SPAN - 2) and insults.isdisjoint(part):
-                                word = b"".join(part)
-                                if wanted is None or word in wanted or crc32(word) % 64 == 0:
-                                    seen[word] = crc32(padded[i - 1] + b" " + padded[i + n])
+                                seen[b"".join(part)] = crc32(padded[i - 1] + b" " + padded[i + n])
                 words += seen.keys()
                 around += seen.values()
                 toxic += [label] * len(seen)
@@ -233,7 +230,7 @@ def _strongest(machine):
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, threshold: float = 0.3,
-                   max_labelled: int = 20_000, max_words: int = 20_000, least_contexts: int = 4) -> DataFrame:
+                   max_labelled: int = 8_000, max_words: int = 20_000, least_contexts: int = 4) -> DataFrame:
     """Toxicity of every whole text: doc_id, score (0 to 1), predicted (1 from ``threshold`` on).
 
     ``labels`` has doc_id and toxic (0 or 1). Only labelled rows where ``may_learn``
@@ -273,10 +270,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, thresh
     toxic, clean = learn(least_contexts, max_words)
     # There are so many joined words that some are in a few toxic texts only by chance.
     insults, least = frozenset(toxic), 2 * least_contexts
-    # Only what toxic texts repeat can be an example of them, so not all joined words need counting in the others.
-    repeated = (fit.where("_toxic = 1").mapInArrow(_examples(insults), examples).groupBy("word")
-                .agg(F.count_distinct("around").alias("bad")).where(F.col("bad") >= least).select("word").collect())
-    toxic_joined, clean_joined = learn(least, max_words // 5, insults, frozenset(bytes(r.word) for r in repeated))
+    toxic_joined, clean_joined = learn(least, max_words // 5, insults)
     if not (toxic or toxic_joined) or not clean:
         return docs.select("doc_id", F.lit(n_toxic / max(n, 1)).alias("score")).withColumn(
             "predicted", (F.col("score") >= threshold).cast("int"))
