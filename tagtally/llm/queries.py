@@ -72,8 +72,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in each document, and how many look live because only their owner has them."""
-    found = secrets.scan_secrets(_read(spark, folder, "documents"), F.col("source"), F.col("lang"))
+    """Credentials in each document, and how many look live because only their owner has them.
+
+    The source is the owner. Documents name no repository, so each distinct text is one.
+    """
+    found = secrets.scan_secrets(_read(spark, folder, "documents"), F.col("source"), F.md5(F.col("text").cast("binary")))
     spans = F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.array_join(spans, ",").alias("spans"), "n_live")
 

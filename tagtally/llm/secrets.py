@@ -48,7 +48,7 @@ def joined(spans) -> str:
 
 def _scan(batches):
     for batch in batches:
-        ids, owners, repositories, texts = (batch.column(i) for i in range(4))
+        *about, texts = batch.columns
         found, counts, digests = [], {k: [] for k in KINDS}, []
         for text in texts:
             text = text.as_py() or ""
@@ -61,9 +61,9 @@ def _scan(batches):
                           for k, a, b, v in spans + find_opaque(text, spans)])
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.binary())])
         yield pa.RecordBatch.from_arrays(
-            [ids, owners, repositories, *(pa.array(counts[k], pa.int64()) for k in KINDS), pa.array(digests),
+            [*about, *(pa.array(counts[k], pa.int64()) for k in KINDS), pa.array(digests),
              pa.array(found, pa.list_(span))],
-            ["doc_id", "owner", "repository", *(f"n_{k}" for k in KINDS), "base_sha256", "found"])
+            ["doc_id", "owner", "repository", "content", *(f"n_{k}" for k in KINDS), "base_sha256", "found"])
 
 
 def scan_secrets(docs: DataFrame, owner: Column, repository: Column, example_owners: int = 3,
@@ -71,7 +71,8 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     """Scan every whole text and judge each value by its spread over the corpus.
 
     A value is an example once it is seen with ``example_owners`` distinct owners
-    or in ``example_repositories`` distinct repositories, else it is live. Returns
+    or in ``example_repositories`` distinct repositories, else it is live. Texts
+    copied as a whole count once, for the least of their owners. Returns
     per document: doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the
     pattern spans), n_live (pattern spans with live values) and found, an array of
     kind, start, end and live, in code points: all pattern spans, and opaque tokens
@@ -81,14 +82,17 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     """
     id_type = dict(docs.dtypes)["doc_id"]
     scanned = (docs.select("doc_id", F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
-                           F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), "text")
-               .mapInArrow(_scan, f"doc_id {id_type}, owner string, repository string, "
+                           F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
+                           F.xxhash64("text").alias("content"), "text")
+               .mapInArrow(_scan, f"doc_id {id_type}, owner string, repository string, content bigint, "
                                   + ", ".join(f"n_{k} bigint" for k in KINDS)
                                   + f", base_sha256 string, found array<{SPAN}>").checkpoint())
-    values = scanned.select("doc_id", "owner", "repository", F.explode("found").alias("s")).select(
-        "doc_id", "owner", "repository", F.col("s.value").alias("value"))
-    # Copies of one example collapse before the shuffle; afterwards a value has few rows per owner and repository.
-    spread = (values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("_"))
+    values = scanned.select("doc_id", "owner", "repository", "content", F.explode("found").alias("s")).select(
+        "doc_id", "owner", "repository", "content", F.col("s.value").alias("value"))
+    # A text that was copied as a whole is one sighting. Copies of one example collapse before the shuffle;
+    # afterwards a value has few rows per owner and repository.
+    sighted = values.groupBy("value", "content").agg(F.min(F.struct("owner", "repository")).alias("by"))
+    spread = (sighted.groupBy("value", "by.owner", "by.repository").agg(F.lit(1).alias("_"))
               .groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories"))
               .where((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
               .select("value").checkpoint())
@@ -116,18 +120,20 @@ def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> D
 
     ``n_chars``, where ``docs`` has it, is set to the new length of changed texts.
     """
-    spans = found.select(F.col("doc_id").alias("_id"), F.filter("found", lambda s: s["live"]).alias("_live")).where(
-        F.size("_live") > 0)
+    spans = found.select(F.col("doc_id").alias("id"), F.filter("found", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
+    text = F.col("doc.text")
     # state: text so far and the position up to which the old text is dealt with
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    masked = F.aggregate("_live", state, lambda a, s: F.struct(
+    masked = F.aggregate("live", state, lambda a, s: F.struct(
         F.when(s["start"] >= a["done"], F.concat(
-            a["text"], F.substring(F.col("text"), a["done"] + 1, s["start"] - a["done"]), F.lit(mask)))
+            a["text"], F.substring(text, a["done"] + 1, s["start"] - a["done"]), F.lit(mask)))
         .otherwise(a["text"]).alias("text"), F.greatest(a["done"], s["end"]).alias("done")),
-        lambda a: F.concat(a["text"], F.substring(F.col("text"), a["done"] + 1, F.length("text"))))
-    joined_docs = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").withColumn("_new", F.when(F.col("_live").isNotNull(), masked))
-    out = {"text": F.coalesce("_new", "text")}
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out["n_chars"] = F.when(F.col("_new").isNotNull(), F.length("_new").cast(kind)).otherwise(F.col("n_chars"))
-    return joined_docs.withColumns(out).select(*docs.columns)
+        lambda a: F.concat(a["text"], F.substring(text, a["done"] + 1, F.length(text))))
+    # The document's own columns stay in a struct, so that none can clash with those of the spans.
+    joined_docs = (docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == F.col("id"), "left")
+                   .select("doc", F.when(F.col("live").isNotNull(), masked).alias("new")))
+    out = {c: F.col("doc")[c] for c in docs.columns}
+    out["text"] = F.coalesce("new", text)
+    if "n_chars" in out:
+        out["n_chars"] = F.when(F.col("new").isNotNull(), F.length("new").cast(docs.schema["n_chars"].dataType)).otherwise(out["n_chars"])
+    return joined_docs.select(*[c.alias(name) for name, c in out.items()])
