@@ -15,31 +15,40 @@ from tagtally.plans.tables import publish
 from tagtally.sources.tables import table_path
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't in ``dropped``; those without one stay."""
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     rated = quality.rate_documents(docs, labels, F.col("source"), F.col("lang"))
-    bad = rated.where("quality < 0.5").select(F.col("doc_id").alias("_id"))
-    return docs.join(bad, F.col("doc_id") == F.col("_id"), "left_anti")
+    return without(docs, rated.where("quality < 0.5"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Keep one document of each group of near duplicates, and one row of a document delivered twice.
+
+    Documents that share a doc_id count as one; the row with the greatest text stays.
+    """
+    again = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
+    row = F.struct("text", *[c for c in docs.columns if c != "text"])
+    first = docs.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("row.*")
+    once = without(docs, again).unionByName(first)
+    return without(once, near_duplicates.near_duplicates(once).where("NOT kept"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row from a benchmark item, or are a shorter item as a whole."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
     found = phrase_index.find_phrases(docs, items, short_inside=False)
-    leaks = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_id"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_id"), "left_anti")
+    return without(docs, found.where(F.size("items") > 0))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace live-looking credentials by a mark."""
-    return secrets.mask_secrets(docs, secrets.scan_secrets(docs, F.col("source"), F.col("lang")))
+    return secrets.mask_secrets(docs, secrets.scan_secrets(docs, F.col("source"), F.md5(F.col("text").cast("binary"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,10 +28,9 @@ EXPORT_BINDING = {
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under ``path`` grouped by their first line. One short row per
     file reaches the driver, as in Spark's own file listing."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"))
-    first = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "line")).alias("header"))
+    first_blocks = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = first_blocks.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
+    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
     groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
     return [[unquote(f) for f in g.files] for g in groups]
 
