@@ -230,7 +230,7 @@ def _strongest(machine):
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, threshold: float = 0.3,
-                   max_labelled: int = 8_000, max_words: int = 20_000, least_contexts: int = 4) -> DataFrame:
+                   max_labelled: int = 6_000, max_words: int = 20_000, least_contexts: int = 4) -> DataFrame:
     """Toxicity of every whole text: doc_id, score (0 to 1), predicted (1 from ``threshold`` on).
 
     ``labels`` has doc_id and toxic (0 or 1). Only labelled rows where ``may_learn``
