@@ -13,9 +13,7 @@ from operator import eq
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +70,11 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     else:
         share = min(1.0, max_labelled / sum(counts.values()))
         sample = known.sample(share, seed=1) if share < 1 else known
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(MEASURES), outputCol="raw"),
-                                 StandardScaler(inputCol="raw", outputCol="features"),
-                                 LogisticRegression(regParam=1e-3, maxIter=50)]).fit(sample.coalesce(1))
-        scored = model.transform(measured).select(
-            "doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence"))
+        model = LogisticRegression(regParam=1e-3, maxIter=50).fit(
+            VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(sample.coalesce(1)))
+        # Written out as a column: a fitted model holds its session and can't go into tasks once a query was observed.
+        odds = sum((F.col(m) * float(w) for m, w in zip(MEASURES, model.coefficients)), F.lit(float(model.intercept)))
+        scored = measured.select("doc_id", "host", "path", (1 / (1 + F.exp(-odds))).alias("evidence"))
     sums = scored.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count("*").alias("n")).checkpoint()
     whole = sums.agg(F.sum("good"), F.sum("n")).first()
     rate = min(max((whole[0] or 0.0) / (whole[1] or 1), 1e-3), 1 - 1e-3)
