@@ -16,7 +16,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
+    # Hundreds of queries share one session: room for them, and no history of their plans.
+    conf = {"spark.driver.memory": "4g", "spark.sql.ui.retainedExecutions": "10", "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50", "spark.ui.retainedTasks": "1000"}
     if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tagtally-tests-")
     session = build_session("local[4]", app_name="tagtally-tests", shuffle_partitions=8, conf=conf)
