@@ -180,8 +180,7 @@ def matched(records: DataFrame, buckets: int, name: str) -> DataFrame:
     # Only records at the ends of buckets can have partners in another one, two kinds in each bucket at most.
     ends = found.where("edge").groupBy("lead", "rest").agg(F.count("*").alias("copies"))
     ends = ends.withColumn("kinds", F.count("*").over(Window.partitionBy("lead"))).where("copies > 1 OR kinds > 1")
-    inner = found.where("NOT edge").select("*", F.lit(None).cast("long").alias("copies"), F.lit(None).cast("long").alias("kinds"))
-    joined = found.where("edge").join(ends, ["lead", "rest"], "left").unionByName(inner)
+    joined = found.join(ends, ["lead", "rest"], "left")
     across = lambda column: F.col("edge") & (F.coalesce(column, F.lit(0)) > 1)
     return joined.select(*KEYS, "first", "n", "at", *(["base"] if "base" in records.columns else []),
                          (F.col("whole") | across("copies")).alias("whole"),
