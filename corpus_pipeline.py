@@ -40,10 +40,13 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row from a benchmark item, or are a shorter item as a whole."""
+    """Drop documents that hold a passage of ten words from a benchmark item, or are a shorter item as a whole.
+
+    Passages with other words put in between or their words reordered count too.
+    """
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = phrase_index.find_phrases(docs, items, short_inside=False)
-    return without(docs, found.where(F.size("items") > 0))
+    found = phrase_index.find_phrases(docs, items, reach=20, short_inside=False)
+    return without(docs, found.where((F.size("items") > 0) | (F.size("near_items") > 0)))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """A positional inverted index over the corpus, searched for exact and near phrases.
 
-The index is partitioned by document: each task builds the postings of its own
-documents, the positions of every searched term. A phrase is looked up from its
-rarest term on, by intersecting posting lists shifted by the terms' offsets.
-The phrases come in blocks of bounded size, and each block is searched for in
-all documents.
+The index is written once and can serve any number of searches. It is partitioned
+by document: a row lists the words of one document, each with its positions. A
+phrase is looked up from its rarest word on, by intersecting the words' posting
+lists shifted by their offsets. The phrases come in blocks of bounded size, and
+each block is searched for in the whole index.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from tagtally.plans.tables import publish
 # Lower-cases A-Z, keeps digits, a-z and all non-ASCII bytes, and turns everything else into blanks.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
-GAP = -1  # stands for words outside the searched vocabulary and for the space between documents
+KEYS = ["doc_id", "row", "n_words"]
+PIECE = 1 << 23  # bytes of text indexed at a time
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -58,27 +60,68 @@ class Phrases:
         self.phrases = [(np.array([self.vocabulary[w] for w in words]), sorted(items)) for words, items in owners.items()]
 
 
-class Postings:
-    """Positions of each term in the documents of one batch, joined with gaps between them."""
+def _index(batches):
+    """Each document's words in any order, with the places where they stand."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PIECE)) + 1), len(batch)]
+        for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:])):
+            words = [words_of(text.as_py()) for text in part.column("text")]
+            n = np.array([len(w) for w in words], dtype=np.int64)
+            coded = pa.array([w for own in words for w in own], pa.binary()).dictionary_encode()
+            codes, doc = coded.indices.to_numpy(), np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(codes)) - np.repeat(np.cumsum(n) - n, n)
+            order = np.lexsort((codes, doc))  # keeps the places of a word in ascending order
+            codes, doc = codes[order], doc[order]
+            first = np.flatnonzero(np.r_[True, (np.diff(codes) != 0) | (np.diff(doc) != 0)][:len(codes)])
+            of_doc = pa.array(np.searchsorted(doc[first], np.arange(len(n) + 1)), pa.int32())
+            places = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), pa.array(place[order], pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("row"), pa.array(n), pa.ListArray.from_arrays(of_doc, coded.dictionary.take(pa.array(codes[first]))),
+                 pa.ListArray.from_arrays(of_doc, places)], ["doc_id", "row", "n_words", "words", "places"])
+
+
+def index_words(docs: DataFrame) -> DataFrame:
+    """Store the index of ``docs`` (doc_id, text): doc_id, row, n_words, words, places.
+
+    ``row`` tells rows apart that share a doc_id, ``words`` has each word of the
+    document once and ``places`` the numbers of the words where it stands. A null
+    or empty text has no words. Other columns are ignored.
+    """
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return publish(docs.sparkSession, texts.mapInArrow(
+        _index, f"doc_id {dict(docs.dtypes)['doc_id']}, row bigint, n_words bigint, words array<binary>, places array<array<int>>"), "word-index")
 
-    def __init__(self, terms: np.ndarray, vocabulary: int):
-        self.terms = terms
-        known = np.flatnonzero(terms != GAP)
-        self.positions = known[np.argsort(terms[known], kind="stable")]
-        self.ends = np.cumsum(np.bincount(terms[known], minlength=vocabulary))
+
+class Postings:
+    """Posting lists of the searched terms in a batch of the index, whose documents follow each other with gaps."""
+
+    def __init__(self, batch: pa.RecordBatch, starts: np.ndarray, vocabulary: pa.Array):
+        words, places = batch.column("words"), batch.column("places")
+        terms = pc.fill_null(pc.index_in(words.flatten(), value_set=vocabulary), -1).to_numpy()
+        lists = places.flatten()
+        n = pc.list_value_length(lists).to_numpy()
+        begin = np.repeat(starts, pc.list_value_length(words).to_numpy())
+        terms, positions = np.repeat(terms, n), np.repeat(begin, n) + lists.flatten().to_numpy()
+        known = np.flatnonzero(terms >= 0)
+        terms = terms[known]
+        self.positions = positions[known][np.argsort(terms, kind="stable")]
+        self.ends = np.cumsum(np.bincount(terms, minlength=len(vocabulary)))
         self.counts = np.diff(self.ends, prepend=0)
 
     def of(self, term: int) -> np.ndarray:
         return self.positions[self.ends[term] - self.counts[term]:self.ends[term]]
 
     def exact(self, phrase: np.ndarray) -> np.ndarray:
-        """First positions of the phrase, starting from its rarest term."""
+        """First positions of a phrase whose terms all occur, starting from its rarest term."""
         order = np.argsort(self.counts[phrase], kind="stable")
         starts = self.of(phrase[order[0]]) - order[0]
         for offset in order[1:]:
             if not len(starts):
                 break
-            starts = starts[self.terms[starts + offset] == phrase[offset]]
+            own, wanted = self.of(phrase[offset]), starts + offset
+            starts = starts[own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted]
         return starts
 
     def near(self, phrase: np.ndarray, reach: int) -> np.ndarray:
@@ -100,19 +143,14 @@ class Postings:
 
 def _search(phrases, length, reach, short_inside):
     margin = max(length, reach) + 1
-    gap = np.full(margin, GAP, dtype=np.int64)
 
     def run(batches):
         block = phrases.value
-        get = block.vocabulary.get
+        vocabulary = pa.array(list(block.vocabulary), pa.binary())
         for batch in batches:
-            parts, counts, n = [gap], [], []
-            for text in batch.column("text"):
-                terms = np.fromiter((get(w, GAP) for w in words_of(text.as_py())), dtype=np.int64)
-                parts += [terms, gap]
-                n.append(len(terms))
+            n = batch.column("n_words").to_pylist()
             starts = margin + np.concatenate([[0], np.cumsum(np.array(n[:-1], dtype=np.int64) + margin)]).astype(np.int64)
-            postings = Postings(np.concatenate(parts), len(block.vocabulary))
+            postings = Postings(batch, starts, vocabulary)
             spans: list[set] = [set() for _ in n]
             items: list[set] = [set() for _ in n]
             close: list[set] = [set() for _ in n]
@@ -130,13 +168,12 @@ def _search(phrases, length, reach, short_inside):
                         if len(phrase) == length or short_inside or len(phrase) == n[row]:
                             close[row].update(owners)
             names = block.items
-            keys = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([
-                *(batch.column(name) for name in keys), pa.array(n, pa.int64()),
+                *(batch.column(name) for name in KEYS),
                 pa.array([[{"start": a, "end": b} for a, b in merged(s)] for s in spans],
                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 *(pa.array([[names[i] for i in sorted(s)] for s in found], pa.list_(pa.string())) for found in (items, close))],
-                [*keys, "n_words", "spans", "items", "near_items"])
+                [*KEYS, "spans", "items", "near_items"])
     return run
 
 
@@ -153,7 +190,13 @@ def merged(spans) -> list[tuple[int, int]]:
 
 def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int = 0,
                  block_windows: int = 50_000, short_inside: bool = True) -> DataFrame:
-    """Which passages of ``items`` (item_id, text) occur in which ``docs``.
+    """Index ``docs`` and search them for passages of ``items``; see ``search_index``."""
+    return search_index(index_words(docs), items, length, reach, block_windows, short_inside)
+
+
+def search_index(index: DataFrame, items: DataFrame, length: int = 10, reach: int = 0,
+                 block_windows: int = 50_000, short_inside: bool = True) -> DataFrame:
+    """Which passages of ``items`` (item_id, text) occur in which documents of a stored ``index``.
 
     Words are runs of digits, letters and non-ASCII characters with A-Z
     lower-cased. Each run of ``length`` words of an item is a phrase, and so is
@@ -163,7 +206,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
     overlap if several blocks found them), items (sorted ids of the items matched
     exactly) and near_items (with ``reach`` above 0: those with a phrase whose words
     all lie within ``reach`` words of its rarest one). A null text has no words and
-    an item without id takes no part. Each row of ``docs`` comes back as one row,
+    an item without id takes no part. Each indexed row comes back as one row,
     whatever its doc_id.
 
     About ``block_windows`` phrases are searched at a time, so memory stays
@@ -173,23 +216,19 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, reach: int
     windows = (items.where("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), text.alias("text"))
                .mapInArrow(_windows(length), "item_id string, words array<binary>").checkpoint())
     blocks = windows.count() // block_windows + 1
-    context = docs.sparkSession.sparkContext
-    texts = docs.select("doc_id", text.alias("text"))
-    if blocks > 1:  # what the blocks find in a row is put together by a key stored with it
-        texts = publish(docs.sparkSession, texts.withColumn("row", F.monotonically_increasing_id()), "keyed-texts")
-    keys = [name for name in texts.columns if name != "text"]
-    schema = (", ".join(f"{name} {dict(texts.dtypes)[name]}" for name in keys)
-              + ", n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>, near_items array<string>")
+    context = index.sparkSession.sparkContext
+    schema = (f"doc_id {dict(index.dtypes)['doc_id']}, row bigint, n_words bigint, spans array<struct<start:bigint,end:bigint>>, "
+              "items array<string>, near_items array<string>")
     found = None
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).collect()
         phrases = context.broadcast(Phrases([(r.item_id, [bytes(w) for w in r.words]) for r in rows]))
-        part = texts.mapInArrow(_search(phrases, length, reach, short_inside), schema)
+        part = index.mapInArrow(_search(phrases, length, reach, short_inside), schema)
         found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    flat = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy(*keys, "n_words").agg(flat("spans"), flat("items"), flat("near_items")).drop("row")
+    if blocks > 1:
+        flat = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        found = found.groupBy(*KEYS).agg(flat("spans"), flat("items"), flat("near_items"))
+    return found.drop("row")
 
 
 def words_covered(spans="spans"):

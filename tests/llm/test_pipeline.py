@@ -23,7 +23,8 @@ def test_short_benchmark_items_drop_no_longer_document(spark, scratch):
     passage = "a b c d e f g h i j k l"
     items = spark.createDataFrame([("short", "Yes"), ("long", passage)], "item_id string, text string")
     items.write.parquet(f"{scratch}/benchmark.parquet")
-    texts = {1: "yes we can", 2: "yes " * 12, 3: "Yes!", 4: f"x {passage[2:21]} x", 5: f"x {passage[2:19]} x yes", 6: None}
+    texts = {1: "yes we can", 2: "yes " * 12, 3: "Yes!", 4: f"x {passage[2:21]} x", 5: f"x {passage[2:19]} x yes", 6: None,
+             7: passage.replace(" ", " and ")}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark(spark, docs, scratch).collect()} == {1, 2, 5, 6}
 
