@@ -1,10 +1,13 @@
 """Exact nearest vectors by inner product, with most candidates ruled out by pivots.
 
 One more coordinate gives all candidates the same length, which makes the
-largest inner product the smallest distance. Distances from every vector to a
-few pivots are computed once. By the triangle inequality, they bound the
-distance of any pair from below. A query then compares its candidates in order
-of that bound and stops when the next bound exceeds its k-th best distance.
+largest inner product the smallest distance. A stored table holds every vector
+with its distances to many pivots, in the order of the nearest pivot and cut into
+blocks. By the triangle inequality, these distances bound that of any pair from
+below. The pivots are candidates themselves, so a query's k-th nearest pivot is
+as far as its matches can be. Blocks that are farther from all queries of a block
+are never read with it. In the others, a query compares its candidates in order
+of their bounds and stops when the next bound exceeds its k-th best distance.
 """
 
 from __future__ import annotations
@@ -13,6 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from tagtally.llm.numbering import in_order
+from tagtally.plans.tables import publish
+
+MEASURED = "vec_id long, n int, vector array<long>, cell int, nearest float, away array<float>, reach double"
+BLOCK = "n int, block long, ids array<long>, vectors array<long>, away array<float>, reach array<double>, low array<float>, high array<float>"
 
 
 def usable(vector: str) -> Column:
@@ -25,78 +35,133 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squared, 0))
 
 
-def search_block(queries, query_ids, candidates, ids, k: int, n_pivots: int = 16):
-    """(query row, candidate row, score) of each query's ``k`` best candidates, ties to smaller ids.
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Candidates with the coordinate that gives each the squared length ``longest``."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(longest - (vectors * vectors).sum(axis=1), 0))])
+
+
+def with_room(distance, lengths, longest: float):
+    """A distance that rounding can't make too small, for queries of these squared ``lengths``."""
+    return distance + 1e-6 * np.sqrt(lengths + longest) + 1e-3
+
+
+def matrix(values, width: int) -> np.ndarray:
+    return np.asarray(values, dtype=np.float64).reshape(-1, width)
+
+
+def _measure(pivots, k, as_queries):
+    """Each row's distances to all pivots and, for queries, how far their ``k`` best matches can be."""
+    def run(frames):
+        for frame in frames:
+            for n, rows in frame.groupby("n"):
+                ids, points, longest = pivots.value[n]
+                vectors = matrix(np.stack(rows.vector), n) if n else np.zeros((len(rows), 0))
+                away = distances(np.column_stack([vectors, np.zeros(len(rows))]) if as_queries else lifted(vectors, longest),
+                                 lifted(points, longest))
+                others = np.where(rows.vec_id.to_numpy()[:, None] == ids, np.inf, away)
+                reach = np.sort(np.column_stack([others, np.full((len(rows), k), np.inf)]), axis=1)[:, k - 1]
+                yield rows.assign(cell=away.argmin(axis=1), nearest=away.min(axis=1), away=list(away.astype(np.float32)),
+                                  reach=with_room(reach, (vectors * vectors).sum(axis=1), longest))
+    return run
+
+
+def _pack(key, rows):
+    """A block as one row, with its range of distances from each pivot."""
+    away = np.stack(rows.away)
+    return pd.DataFrame({"n": [key[0]], "block": [key[1]], "ids": [rows.vec_id.to_numpy()], "vectors": [np.concatenate(rows.vector.tolist())],
+                         "away": [away.ravel()], "reach": [rows.reach.to_numpy()], "low": [away.min(axis=0)], "high": [away.max(axis=0)]})
+
+
+def _within_reach(key, rows):
+    """The blocks of candidates in which a query of this block can have a match."""
+    row = rows.iloc[0]
+    away = matrix(row.away, len(row.away) // len(row.reach))
+    near = [b["block"] for b in row.ranges
+            if (np.maximum(away - b["high"], b["low"] - away).max(axis=1) <= row.reach).any()]
+    return pd.DataFrame({"n": key[0], "query_block": key[1], "block": near}).astype("int64")
+
+
+def search_block(queries, query_ids, from_queries, reach, candidates, ids, to_pivots, longest: float, k: int):
+    """(query row, id, score) of each query's ``k`` best candidates within its reach, ties to smaller ids.
 
     All components are integers small enough for float64 to hold their products exactly.
     """
     order = np.argsort(ids, kind="stable")
-    candidates, ids = candidates[order], ids[order]
-    norms = (candidates * candidates).sum(axis=1)
-    lifted = np.column_stack([candidates, np.sqrt(norms.max(initial=0) - norms)])
-    flat = np.column_stack([queries, np.zeros(len(queries))])
-    pivots = lifted[np.linspace(0, len(lifted) - 1, min(n_pivots, len(lifted))).astype(int)]
-    to_pivots, from_queries = distances(pivots, lifted), distances(flat, pivots)
+    candidates, ids, to_pivots = candidates[order], ids[order], to_pivots[order].T.copy()
     lengths = (queries * queries).sum(axis=1)
     out = []
     for q, query in enumerate(queries):
         bound = np.abs(to_pivots - from_queries[q][:, None]).max(axis=0)
         nearest = np.argsort(bound, kind="stable")
-        scores, rows, at, step = np.empty(0), np.empty(0, dtype=np.int64), 0, 64
-        while at < len(nearest):
-            if len(scores) == k:
-                worst = np.sqrt(max(0.0, lengths[q] + norms.max() - 2 * scores[-1]))
-                if bound[nearest[at]] > worst * (1 + 1e-9) + 1e-3:  # leaves room for rounding
-                    break
+        scores, rows, at, step, limit = np.empty(0), np.empty(0, dtype=np.int64), 0, 64, reach[q]
+        while at < len(nearest) and bound[nearest[at]] <= limit:
             chosen = nearest[at:at + step]
             chosen = chosen[ids[chosen] != query_ids[q]]
             scores, rows = np.concatenate([scores, candidates[chosen] @ query]), np.concatenate([rows, chosen])
             best = np.lexsort((rows, -scores))[:k]  # rows are in order of ids
             scores, rows = scores[best], rows[best]
+            if len(scores) == k:
+                limit = min(limit, with_room(np.sqrt(max(0.0, lengths[q] + longest - 2 * scores[-1])), lengths[q], longest))
             at, step = at + step, step * 2
         out += [(q, ids[r], int(s)) for r, s in zip(rows, scores)]
     return out
 
 
-def _search(k, n_pivots):
-    def run(frames):
-        for pairs in frames:
-            for query_ids, queries, ids, candidates in zip(pairs.query_ids, pairs.queries, pairs.ids, pairs.vectors):
-                query_ids, ids = np.asarray(query_ids), np.asarray(ids)
-                found = search_block(np.array(queries, dtype=np.float64).reshape(len(query_ids), -1), query_ids,
-                                     np.array(candidates, dtype=np.float64).reshape(len(ids), -1), ids, k, n_pivots)
-                yield pd.DataFrame({"query_id": [query_ids[q] for q, _, _ in found], "vec_id": [i for _, i, _ in found],
-                                    "score": [s for _, _, s in found]}).astype("int64")
+def _search(pivots, k):
+    def run(key, pairs):
+        n, row = key[0], pairs.iloc[0]
+        points, longest = pivots.value[n][1:]
+        found = search_block(
+            np.asarray(row.queries, dtype=np.float64).reshape(len(row.query_ids), n), row.query_ids, matrix(row.query_away, len(points)), row.reach,
+            np.asarray(row.vectors, dtype=np.float64).reshape(len(row.ids), n), np.asarray(row.ids), matrix(row.away, len(points)), longest, k)
+        return pd.DataFrame({"query_id": [row.query_ids[q] for q, _, _ in found], "vec_id": [i for _, i, _ in found],
+                             "score": [s for _, _, s in found]}).astype("int64")
     return run
 
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 4096, n_pivots: int = 16) -> DataFrame:
+def choose_pivots(rows: DataFrame, n_pivots: int) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """For each length of vectors: ids and vectors of ``n_pivots`` rows picked by a hash, and the largest squared length."""
+    squared = F.aggregate("vector", F.lit(0).cast("double"), lambda s, x: s + x.cast("double") * x)
+    longest = {r.n: r.longest for r in rows.groupBy("n").agg(F.max(squared).alias("longest")).collect()}
+    picked = Window.partitionBy("n").orderBy(F.xxhash64("vec_id"), "vec_id")
+    chosen = rows.withColumn("at", F.row_number().over(picked)).where(F.col("at") <= n_pivots).toPandas()
+    return {n: (own.vec_id.to_numpy(), np.array(own.vector.tolist(), dtype=np.float64).reshape(len(own), n), longest[n])
+            for n, own in chosen.groupby("n")}
+
+
+def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 4096, n_pivots: int = 64) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query row: query_id, rank, vec_id, score.
 
-    ``vectors`` has a long vec_id and an array of integers, all of one length.
-    Queries are the rows where ``is_query`` holds; a query never matches its own
-    id. Ties go to the smaller vec_id, and fewer than ``k`` candidates give fewer
-    rows. Rows with a null id or vector take no part.
+    ``vectors`` has a long vec_id and an array of integers, all of one length; of
+    vectors of several lengths, only equally long ones match. Queries are the rows
+    where ``is_query`` holds; a query never matches its own id. Ties go to the
+    smaller vec_id, and fewer than ``k`` candidates give fewer rows. Rows with a null
+    id or vector take no part. Of rows that share a vec_id, the greatest vector counts.
 
-    Both sides are packed into blocks of about ``block_rows`` rows and every block
-    of queries meets every block of candidates, so memory per task is bounded.
+    Blocks have ``block_rows`` rows and a task holds one block of queries and one
+    of candidates at a time, so memory is bounded.
     """
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("vec_id"), "vector", is_query.alias("is_query"), F.size("vector").alias("n")
-    ).checkpoint()
-
-    def blocks(side, ids, flat):
-        n = side.count() // block_rows + 1
-        packed = side.groupBy("n", F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("block")).agg(
-            F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-        return n, packed.select("n", "block", F.col("rows.vec_id").alias(ids), F.flatten("rows.vector").alias(flat))
-
-    n_query_blocks, queries = blocks(rows.where("is_query"), "query_ids", "queries")
-    _, candidates = blocks(rows, "ids", "vectors")
-    pairs = (candidates.drop("block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-             .join(queries.withColumn("block", F.col("block").cast("int")), ["n", "block"]))
-    found = pairs.select("query_ids", "queries", "ids", "vectors").repartition(F.xxhash64("ids", "query_ids")).mapInPandas(
-        _search(k, n_pivots), "query_id long, vec_id long, score long")
+    spark = vectors.sparkSession
+    rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
+            .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"), is_query.alias("is_query"))
+            .groupBy("vec_id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("is_query"))
+            .withColumn("n", F.size("vector")).checkpoint())
+    pivots = spark.sparkContext.broadcast(choose_pivots(rows.drop("is_query"), n_pivots))
+
+    def blocks(side, as_queries, name):
+        measured = side.select("vec_id", "n", "vector").mapInPandas(_measure(pivots, k, as_queries), MEASURED)
+        placed = in_order(measured.withColumn("place", F.struct("n", "cell", "nearest")), ["place", "vec_id"], "at")
+        return publish(spark, placed.drop("place").groupBy("n", F.floor(F.col("at") / block_rows).alias("block")).applyInPandas(_pack, BLOCK), name)
+
+    candidates, queries = blocks(rows, False, "pivot-table"), blocks(rows.where("is_query"), True, "query-blocks")
+    chunk = F.floor(F.col("block") / block_rows)
+    ranges = candidates.groupBy("n", chunk.alias("chunk")).agg(F.collect_list(F.struct("block", "low", "high")).alias("ranges"))
+    pairs = (queries.select("n", F.col("block").alias("query_block"), "away", "reach").join(ranges, "n")
+             .groupBy("n", "query_block", "chunk").applyInPandas(_within_reach, "n int, query_block long, block long"))
+    asked = queries.select("n", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+                           F.col("away").alias("query_away"), "reach")
+    found = (pairs.join(candidates.select("n", "block", "ids", "vectors", "away"), ["n", "block"]).join(asked, ["n", "query_block"])
+             .groupBy("n", "block", "query_block").applyInPandas(_search(pivots, k), "query_id long, vec_id long, score long"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))), 1, k)
     return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "m")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("m.vec_id").alias("vec_id"), (-F.col("m.low")).alias("score"))
