@@ -46,7 +46,7 @@ def with_room(distance, lengths, longest: float):
 
 
 def matrix(values, width: int) -> np.ndarray:
-    return np.asarray(values, dtype=np.float64).reshape(-1, width)
+    return np.asarray(values, dtype=np.float32).reshape(-1, width)
 
 
 def _measure(pivots, k, as_queries):
@@ -55,7 +55,7 @@ def _measure(pivots, k, as_queries):
         for frame in frames:
             for n, rows in frame.groupby("n"):
                 ids, points, longest = pivots.value[n]
-                vectors = matrix(np.stack(rows.vector), n) if n else np.zeros((len(rows), 0))
+                vectors = np.stack(rows.vector).astype(np.float64)
                 away = distances(np.column_stack([vectors, np.zeros(len(rows))]) if as_queries else lifted(vectors, longest),
                                  lifted(points, longest))
                 others = np.where(rows.vec_id.to_numpy()[:, None] == ids, np.inf, away)
@@ -91,8 +91,10 @@ def search_block(queries, query_ids, from_queries, reach, candidates, ids, to_pi
     lengths = (queries * queries).sum(axis=1)
     out = []
     for q, query in enumerate(queries):
-        bound = np.abs(to_pivots - from_queries[q][:, None]).max(axis=0)
-        nearest = np.argsort(bound, kind="stable")
+        apart = to_pivots - from_queries[q][:, None]
+        bound = np.abs(apart, out=apart).max(axis=0)
+        nearest = np.flatnonzero(bound <= reach[q])
+        nearest = nearest[np.argsort(bound[nearest])]
         scores, rows, at, step, limit = np.empty(0), np.empty(0, dtype=np.int64), 0, 64, reach[q]
         while at < len(nearest) and bound[nearest[at]] <= limit:
             chosen = nearest[at:at + step]
@@ -160,8 +162,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: in
              .groupBy("n", "query_block", "chunk").applyInPandas(_within_reach, "n int, query_block long, block long"))
     asked = queries.select("n", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                            F.col("away").alias("query_away"), "reach")
+    # A set number of tasks, since adaptive execution would merge these by their bytes, few for the time they take.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (pairs.join(candidates.select("n", "block", "ids", "vectors", "away"), ["n", "block"]).join(asked, ["n", "query_block"])
-             .groupBy("n", "block", "query_block").applyInPandas(_search(pivots, k), "query_id long, vec_id long, score long"))
+             .repartition(tasks, "n", "block", "query_block").groupBy("n", "block", "query_block").applyInPandas(_search(pivots, k), "query_id long, vec_id long, score long"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))), 1, k)
     return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "m")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("m.vec_id").alias("vec_id"), (-F.col("m.low")).alias("score"))
