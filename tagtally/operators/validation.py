@@ -48,10 +48,11 @@ def title_rows_validation(title_rows: DataFrame) -> DataFrame:
 def drop_file_audit(title_rows: DataFrame) -> DataFrame:
     """Per landed file: rows, header rows, repeated rows, late crawls and titles.
 
-    Whole rows are first grouped with their multiplicity (partial aggregation
-    collapses repeats map-side); the per-file figures come from that."""
+    Rows are first grouped by their keys and a digest of all columns, so that only
+    these are shuffled; the per-file figures come from the groups' sizes."""
     is_header = F.col("anime_id").eqNullSafe(F.lit("anime_id"))
-    counted = title_rows.groupBy(*title_rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    digest = F.md5(F.to_json(F.struct(*title_rows.columns)).cast("binary"))  # JSON leaves nulls out, so they differ from empty texts
+    counted = title_rows.groupBy("drop_file", "anime_id", "crawled_at", digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     drop_date = F.try_to_date(F.regexp_extract("drop_file", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
     late = ~is_header & (utc_date("crawled_at") < drop_date)
     return counted.groupBy("drop_file").agg(

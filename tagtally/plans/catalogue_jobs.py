@@ -5,6 +5,8 @@ Each function takes a session and the folder holding the landing tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,8 +142,9 @@ def cotag_composite(spark: SparkSession, folder: str) -> DataFrame:
 def write_rankings(spark: SparkSession, stats: DataFrame, prefix: str) -> DataFrame:
     """The four rankings of ``stats``, each written as a table such as ``top_tags_by_score``."""
     rankings, run = publish(spark, tags.tag_rankings(stats), prefix), new_run_folder(spark, prefix)
-    for ranking, suffix in RANKING_TABLES.items():
-        write_table(rankings.where(F.col("ranking") == ranking).drop("ranking"), f"{run}/{prefix}_{suffix}")
+    with ThreadPoolExecutor(len(RANKING_TABLES)) as pool:  # small independent jobs
+        list(pool.map(lambda ranking: write_table(rankings.where(F.col("ranking") == ranking).drop("ranking"),
+                                                  f"{run}/{prefix}_{RANKING_TABLES[ranking]}"), RANKING_TABLES))
     return rankings
 
 
