@@ -9,8 +9,10 @@ bytes already ruled out are excluded from the shorter one's counts.
 The trie grows with the corpus and is never held in one place. Texts are dealt
 into blocks. Each block reports the distinct byte strings in its texts. Strings
 are then regrouped by the end of their contexts, which brings all that decides
-their probabilities together, and each block gets back those it asked for. Word
-counts for a plain unigram baseline travel the same way.
+their probabilities together, and each block gets back those it asked for. An end
+shared by very many strings is split by the byte before it, and the counts of its
+short contexts are sent to all its parts. Word counts for a plain unigram baseline
+travel the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tagtally.plans.tables import publish
 
 ORDER = 5
-LOCAL = 2  # grams whose context ends in the same LOCAL bytes are handled by one task
+LOCAL = 2  # grams are grouped by at least so many last bytes of their contexts
 END, START = 254, 255  # bytes that UTF-8 never uses
 SYMBOLS = 255  # all byte values but START
 CHUNK = 1 << 20
@@ -142,15 +144,19 @@ def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
 
 
-def gram_logs(grams: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def gram_logs(grams: np.ndarray, n: np.ndarray, spread: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """log10 of each gram's last byte given those before it.
 
     ``n`` counts the grams in the learning texts, 0 for those only asked for.
-    ``short`` has the corpus counts of the last 1, 2, ... bytes; longer ones are
-    summed up from ``grams``, which must hold every gram with the same context end.
+    ``spread`` has the corpus counts of the bytes behind contexts whose grams are
+    not all here, by the contexts' length from 0 on. Counts behind other contexts
+    are summed up from ``grams``, which must hold every gram that ends in them.
     """
     learnt = n > 0
-    seen = [*short, *(summed(tail(grams[learnt], k + 1), n[learnt]) for k in range(len(short), ORDER + 1))]
+    seen = [summed(tail(grams[learnt], k + 1), n[learnt]) for k in range(ORDER + 1)]
+    for k, (keys, counts) in enumerate(spread):
+        whole = ~np.isin(seen[k][0] >> 8, keys >> 8)
+        seen[k] = summed(np.concatenate([seen[k][0][whole], keys]), np.concatenate([seen[k][1][whole], counts]))
     logs, done = np.zeros(len(grams)), np.zeros(len(grams), dtype=bool)
     # Of the bytes that longer contexts rule out: their count in the shorter one, and their number.
     taken, kinds = np.zeros(len(grams)), np.zeros(len(grams))
@@ -172,21 +178,44 @@ def gram_logs(grams: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np
     return np.where(done, logs, logs - np.log10(np.maximum(SYMBOLS - kinds, 1)))
 
 
-def _logs(short):
+def _logs(spread):
     def run(table: pa.Table) -> pa.Table:
         grams = table.column("gram").to_numpy()
-        return pa.table({"gram": grams, "worth": gram_logs(grams, table.column("n").to_numpy(), short.value).astype(np.float32)})
+        return pa.table({"gram": grams, "worth": gram_logs(grams, table.column("n").to_numpy(), spread.value).astype(np.float32)})
     return run
 
 
-def gram_probabilities(counted: DataFrame, buckets: int = 1024) -> DataFrame:
-    """``gram_logs`` of a table with each gram once and its count ``n``: gram, worth."""
-    low = counted.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * LOCAL) - 1)).alias("g")).agg(F.sum("n").alias("n"))
-    pairs = np.array(low.collect(), dtype=np.int64).reshape(-1, 2)  # 65,536 rows at most
-    short = [summed(tail(pairs[:, 0], k), pairs[:, 1]) for k in range(1, LOCAL + 1)]
-    end = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * LOCAL) - 1))
+def gram_probabilities(counted: DataFrame, per_bucket: int = 200_000, most_buckets: int = 1024) -> DataFrame:
+    """``gram_logs`` of a table with each gram once and its count ``n``: gram, worth.
+
+    Grams are grouped by the last LOCAL bytes of their contexts, in buckets of about
+    ``per_bucket`` or, once there are ``most_buckets``, of more. Ends with more grams
+    than an average bucket are split by one more byte, up to whole contexts. There are
+    fewer than ``most_buckets`` such ends of each length, and at most 255 bytes follow
+    each, which bounds what goes through Spark's driver.
+    """
+    rows = counted.count()
+    buckets = min(64 + rows // per_bucket, most_buckets)
+
+    def last(length: int, skipped: int = 8) -> Column:
+        return F.shiftright("gram", skipped).bitwiseAND(F.lit((1 << 8 * length) - 1))
+
+    def counts(grams: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+        found = grams.where("n > 0").groupBy(last(length + 1, 0).alias("key")).agg(F.sum("n").alias("n"))
+        return summed(*np.array(found.collect(), dtype=np.int64).reshape(-1, 2).T)
+
+    pairs = counts(counted, LOCAL - 1)  # 65,536 rows at most
+    spread = [*(summed(tail(pairs[0], k + 1), pairs[1]) for k in range(LOCAL - 1)), pairs]
+    most, large, end = rows / buckets, counted, last(LOCAL)
+    for length in range(LOCAL, ORDER):
+        ends = [r.end for r in large.groupBy(last(length).alias("end")).count().where(F.col("count") > most).collect()]
+        if not ends:
+            break
+        large = large.where(last(length).isin(ends))
+        spread.append(counts(large, length))
+        end = F.when(last(length).isin(ends), last(length + 1)).otherwise(end)
     return counted.groupBy(F.pmod(F.xxhash64(end), F.lit(buckets)).alias("bucket")).applyInArrow(
-        _logs(counted.sparkSession.sparkContext.broadcast(short)), "gram bigint, worth float")
+        _logs(counted.sparkSession.sparkContext.broadcast(spread)), "gram bigint, worth float")
 
 
 def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -> DataFrame:
@@ -205,6 +234,7 @@ def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"),
                         F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block"))
+    texts = texts.repartitionById(blocks, "block")  # a task each; hashed, several could meet in one
     found = publish(spark, texts.groupBy("block").applyInArrow(_found, FOUND), "found-strings")
     grams = found.where("gram IS NOT NULL")
     worth = gram_probabilities(publish(spark, grams.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"))
@@ -214,7 +244,7 @@ def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -
     asked = (grams.select("block", "gram").join(worth, "gram").select("block", "gram", F.lit(None).cast("binary").alias("word"), "worth", F.lit(None).cast("bigint").alias("count"))
              .unionByName(words.select("block", "word").join(counts, "word").select(
                  "block", F.lit(None).cast("bigint").alias("gram"), "word", F.lit(None).cast("float").alias("worth"), "count")))
-    scored = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+    scored = texts.groupBy("block").cogroup(asked.repartitionById(blocks, "block").groupBy("block")).applyInArrow(
         _score, f"doc_id {id_type}, learn boolean, n_tokens bigint, n_known bigint, word_logs double, score double")
     whole = float(np.log10(n + 0.5 * (kinds + 1)))
     return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
