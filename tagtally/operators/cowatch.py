@@ -5,15 +5,19 @@ i.e. the off-diagonal of M^T M for the user x title incidence matrix M.
 
 No user's pairs are enumerated, so a bulk importer whose list spans most of the
 catalogue costs no more than many short lists. Titles are cut into blocks and
-users into chunks, and for each pair of title blocks and each user chunk one task
-multiplies the incidence matrices of the two blocks (``X_p^T X_q``, a dense numpy
-product); Spark sums the partial products over user chunks. The numbers of blocks
-and chunks grow with the distinct titles and users, so every task's matrices stay
-within about ``titles_per_block`` x ``users_per_chunk``.
+users into chunks. For a pair of title blocks, a task multiplies the incidence
+matrices of the two blocks (``X_p^T X_q``, a dense numpy product) chunk by chunk
+and adds the products up before it emits them; Spark sums what the tasks found.
+The matrices stay within about ``titles_per_block`` x ``users_per_chunk``, and as
+the number of tasks is bounded, so is the number of partial counts of a title pair,
+however many users there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,46 +29,59 @@ from tagtally.session import checkpoint_root
 PAIR_SCHEMA = "a bigint, b bigint, shared bigint"
 
 
-def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
-    users, user_idx = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[int, int, int], pd.DataFrame]]:
+    """Each pair of blocks with one user chunk after the other, from sorted rows in batches cut anywhere."""
+    pieces = ((key, rows) for batch in batches for key, rows in batch.groupby(["p", "q", "chunk"]))
+    for key, parts in groupby(pieces, lambda piece: piece[0]):
+        yield key, pd.concat([rows for _, rows in parts])
 
-    def incidence(block: int):
-        rows = pdf["block"].to_numpy() == block
-        titles, title_idx = np.unique(pdf["anime_id"].to_numpy()[rows], return_inverse=True)
-        x = np.zeros((len(users), len(titles)), dtype=np.float32)
-        x[user_idx[rows], title_idx] = 1.0
-        return titles, x
 
-    ta, xa = incidence(p)
-    tb, xb = (ta, xa) if p == q else incidence(q)
-    shared = xa.T @ xb
-    i, j = np.nonzero(shared)
-    a, b = ta[i], tb[j]
-    keep = a < b if p == q else np.ones(len(a), dtype=bool)
-    a, b, s = a[keep], b[keep], shared[i[keep], j[keep]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": s.astype(np.int64)})
+def _block_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for (p, q), chunks in groupby(_runs(batches), lambda run: run[0][:2]):
+        places: tuple[dict, dict] = ({}, {})  # of the titles of both blocks in the sums
+        sums = np.zeros((0, 0), dtype=np.int64)
+        for _, rows in chunks:
+            users, user_at = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
+            found, matrices = [], []
+            for block, place in zip((p, q), places):
+                own = rows["block"].to_numpy() == block
+                titles, title_at = np.unique(rows["anime_id"].to_numpy()[own], return_inverse=True)
+                x = np.zeros((len(users), len(titles)), dtype=np.float32)
+                x[user_at[own], title_at] = 1.0
+                matrices.append(x)
+                found.append([place.setdefault(t, len(place)) for t in titles.tolist()])
+            sums = np.pad(sums, [(0, len(place) - n) for place, n in zip(places, sums.shape)])
+            sums[np.ix_(*found)] += (matrices[0].T @ matrices[1]).astype(np.int64)
+        i, j = np.nonzero(sums)
+        a, b = (np.fromiter(place, dtype=np.int64, count=len(place))[at] for place, at in zip(places, (i, j)))
+        keep = a < b if p == q else np.ones(len(a), dtype=bool)
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": sums[i, j]})[keep]
 
 
-def shared_completions(completed: DataFrame, titles_per_block: int = 2048, users_per_chunk: int = 2048) -> DataFrame:
+def shared_completions(completed: DataFrame, titles_per_block: int = 2048, users_per_chunk: int = 2048,
+                       most_tasks: int = 4096) -> DataFrame:
     """Unordered title pairs (a < b) with their number of shared users, from
-    distinct (user_id, anime_id) completions."""
+    distinct (user_id, anime_id) completions.
+
+    There are up to ``most_tasks`` tasks, or one for each pair of title blocks if these are more.
+    """
     # The block sizing and the products read this table; a reliable checkpoint computes it once.
     checkpoint_root(completed.sparkSession)
     completed = completed.select("user_id", "anime_id").checkpoint()
+    titles, users = completed.agg(F.count_distinct("anime_id"), F.count_distinct("user_id")).first()
+    n_blocks, n_chunks = titles // titles_per_block + 1, users // users_per_chunk + 1
+    n_pairs = n_blocks * (n_blocks + 1) // 2
+    n_parts = min(n_chunks, max(1, most_tasks // n_pairs))
 
-    # Numbers of title blocks and user chunks (scalar subqueries).
-    def parts(col: str, size: int):
-        return completed.select(F.greatest(F.lit(1), F.ceil(F.count_distinct(col) / F.lit(size))).cast("int")).scalar()
-    n_blocks, n_chunks = parts("anime_id", titles_per_block), parts("user_id", users_per_chunk)
-    block = F.pmod(F.xxhash64("anime_id"), n_blocks.cast("long")).cast("int")
-    chunk = F.pmod(F.xxhash64("user_id"), n_chunks.cast("long")).cast("int")
-    others = F.sequence(F.lit(0), n_blocks - 1)
-    spread = (completed.withColumn("block", block).withColumn("chunk", chunk)
-              .select("user_id", "anime_id", "block", "chunk", F.explode(others).alias("other"))
-              .select("user_id", "anime_id", "block", "chunk", F.least("block", "other").alias("p"),
-                      F.greatest("block", "other").alias("q")))
-    products = spread.groupBy("p", "q", "chunk").applyInPandas(_block_products, PAIR_SCHEMA)
+    p, q = F.least("block", "other"), F.greatest("block", "other")
+    spread = (completed.withColumn("block", F.pmod(F.xxhash64("anime_id"), F.lit(n_blocks)))
+              .withColumn("chunk", F.pmod(F.xxhash64("user_id"), F.lit(n_chunks)))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+              .select("user_id", "anime_id", "block", "chunk", p.alias("p"), q.alias("q")))
+    pair = F.floor(F.col("q") * (F.col("q") + 1) / 2) + F.col("p")
+    task = (pair * n_parts + F.col("chunk") % n_parts).cast("int")
+    products = (spread.repartitionById(n_pairs * n_parts, task).sortWithinPartitions("p", "q", "chunk")
+                .mapInPandas(_block_products, PAIR_SCHEMA))
     return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 

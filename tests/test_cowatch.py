@@ -26,9 +26,10 @@ def test_shared_completions_of_short_and_long_lists(spark):
     pairs |= {(998, a) for a in range(0, 60, 2)}
     df = spark.createDataFrame(sorted(pairs), "user_id bigint, anime_id bigint")
     want = brute(pairs)
-    for titles, users in ((10, 4), (7, 1000), (1000, 1), (1000, 1000)):
-        got = {(r.a, r.b): r.shared for r in shared_completions(df, titles, users).collect()}
-        assert got == dict(want), (titles, users)
+    for titles, users, tasks in ((20, 4, 1), (15, 1000, 50), (1000, 5, 4), (1000, 1000, 4)):
+        got = {(r.a, r.b): r.shared for r in shared_completions(df, titles, users, tasks).collect()}
+        assert got == dict(want), (titles, users, tasks)
+    assert shared_completions(df.limit(0)).count() == 0
 
 
 def test_top_partners_order_and_symmetry(spark):
