@@ -283,7 +283,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, thresh
     kept_back = VectorAssembler(inputCols=columns, outputCol="features").transform(
         sample.where(~F.col("_fit")).select(F.col("_toxic").cast("double").alias("label"), "_text")
         .mapInArrow(_strongest(machine), "label double" + doubles))
-    fitted = LogisticRegression(regParam=1e-3, maxIter=50).fit(kept_back.coalesce(1).checkpoint())
+    # Scored in parallel, then in one order, so that the sums of the fit always agree.
+    in_order = kept_back.repartition(1).sortWithinPartitions("label", *columns).checkpoint()
+    fitted = LogisticRegression(regParam=1e-3, maxIter=50).fit(in_order)
     odds = sum((F.col(c) * float(w) for c, w in zip(columns, fitted.coefficients)), F.lit(float(fitted.intercept)))
     return (docs.select("doc_id", text).mapInArrow(_strongest(machine), f"doc_id {dict(docs.dtypes)['doc_id']}" + doubles)
             .select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
