@@ -15,7 +15,7 @@ from tagtally.functions.parse import utc_date
 from tagtally.operators.lists import STATE_COLUMNS, STATUS_COLUMNS, clean_updates
 from tagtally.sources.tables import LIST_ENTRY_SCHEMA
 from tagtally.streaming.common import landing_stream, start
-from tagtally.streaming.sink import append_batch, read_latest
+from tagtally.streaming.sink import append_batch, fold_batch, read_latest, read_sums
 
 
 def _updates(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -108,52 +108,30 @@ def read_title_counts_table(spark: SparkSession, table: str) -> DataFrame | None
                      F.try_divide(F.col("score_sum").cast("double"), F.col("n_scored")).alias("mean_score"))
 
 
-COPY_SCHEMA = "updated_us bigint, status string, user_id bigint"
-
-
-def _copy_order(updated_us, status, user_id) -> tuple:
-    return (updated_us, status is not None, status or "", user_id)
-
-
-def _counted_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get if state.exists else None
-    copies = [(int(t), None if pd.isna(s) else s, int(u)) for rows in batches
-              for t, s, u in zip(rows["updated_us"], rows["status"], rows["user_id"])]
-    best = max(copies, key=lambda c: _copy_order(*c))
-    if old is not None and _copy_order(*old) >= _copy_order(*best):
-        return
-    state.update(best)
-    moves = [(*best, 1)] + ([(*old, -1)] if old is not None else [])
-    yield pd.DataFrame(moves, columns=["updated_us", "status", "user_id", "sign"])
-
-
 def start_daily_status_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Count each user's updates per UTC day (one-day event-time windows on
     updated_at) and normalised status, however late the rows arrive.
 
-    Copies of one update may disagree. The state of each update remembers the
-    copy that counts: the one with the greatest updated_at, then status, then
-    user. A greater copy takes the count of the old one away and adds its own.
-    The sums per (day, status, user) are appended as absolute numbers, from which
+    Copies of one update may disagree. The checkpoint folder keeps the copy of
+    each update that counts: the one with the greatest updated_at, then status,
+    then user. A greater copy takes the count of the old one away and adds its own.
+    Each micro-batch appends its changes per (day, status, user), from which
     ``read_daily_status_table`` derives updates and distinct users.
     """
-    ups = _updates(spark, landing, max_files_per_trigger).select(
-        "update_id", F.unix_micros("updated_at").alias("updated_us"), "status", "user_id")
-    moves = ups.groupBy("update_id").applyInPandasWithState(
-        _counted_copy, f"{COPY_SCHEMA}, sign int", COPY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    counts = (moves.groupBy(F.window(F.timestamp_micros("updated_us"), "1 day").alias("w"), "status", "user_id")
-              .agg(F.sum("sign").alias("n")).select(utc_date(F.col("w.start")).alias("day"), "status", "user_id", "n"))
+    ups = _updates(spark, landing, max_files_per_trigger).select("update_id", "updated_at", "status", "user_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table, batch_id)
+        moves = fold_batch(batch, f"{checkpoint}/copies", ["update_id"], batch_id)
+        counts = moves.groupBy(F.window("updated_at", "1 day").alias("w"), "status", "user_id").agg(F.sum("sign").alias("n"))
+        append_batch(counts.select(utc_date(F.col("w.start")).alias("day"), "status", "user_id", "n"), table, batch_id)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    return start(ups.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_daily_status_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Updates and distinct users per day and status."""
-    counts = read_latest(spark, table, ["day", "status", "user_id"])
+    counts = read_sums(spark, table, ["day", "status", "user_id"])
     return None if counts is None else counts.where("n > 0").groupBy("day", "status").agg(
         F.sum("n").alias("n_updates"), F.count("*").alias("n_users"))
 

@@ -11,6 +11,7 @@ from tagtally.operators import lists, tags
 from tagtally.sources.tables import LIST_ENTRY_SCHEMA, TITLE_ROW_SCHEMA, TITLE_TEXT_COLUMNS
 from tagtally.streaming import catalogue as sc
 from tagtally.streaming import lists as sl
+from tagtally.streaming import viewers as sv
 from tagtally.streaming.common import run_to_end
 
 from tests.compare import normalise_rows, spark_rows
@@ -141,3 +142,17 @@ def test_compaction_keeps_latest_rows(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == want
     append_batch(rows([(3, "c", 9)]), f"{scratch}/t2", 3)
     assert sorted(tuple(r) for r in read_latest(spark, f"{scratch}/t2", ["k"]).collect())[-1] == (3, "c", 9)
+
+
+@pytest.mark.parametrize("start", [
+    sl.start_daily_status_updates,
+])
+def test_many_keys_pass_within_a_minute(spark, scratch, start):
+    # 100,000 made-up updates or crawls, each with a key of its own.
+    schema = TITLE_ROW_SCHEMA if start is sc.start_tag_stats else LIST_ENTRY_SCHEMA
+    made = {"bigint": F.col("id"), "int": F.lit(5), "timestamp": F.timestamp_seconds(F.col("id") * 60), "string": F.col("id").cast("string")}
+    spark.range(1, 100_001).select(*[made[f.dataType.simpleString()].alias(f.name) for f in schema]).write.parquet(f"{scratch}/landing/0")
+    query = start(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/checkpoint")
+    done = query.awaitTermination(60)
+    query.stop()
+    assert done and query.exception() is None
