@@ -3,13 +3,9 @@ activity from the feed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagtally.functions.parse import utc_date
 from tagtally.operators.lists import STATE_COLUMNS, STATUS_COLUMNS, clean_updates
@@ -44,62 +40,31 @@ def read_list_state_table(spark: SparkSession, table: str) -> DataFrame | None:
     return None if df is None else df.select(*STATE_COLUMNS)
 
 
-ENTRY_DELTA_SCHEMA = "anime_id bigint, status string, score int, sign int"
-ENTRY_STATE_SCHEMA = "updated_us bigint, update_id bigint, status string, score int"
-
-
-def _entry_order(updated_us, update_id, status, score) -> tuple:
-    # Same order as the batch state: updated_at, update_id, then the content,
-    # with a missing value below any present one.
-    return (updated_us, update_id, status is not None, status or "", score is not None, score or 0)
-
-
-def _entry_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for u, i, st, sc in zip(pdf["updated_us"], pdf["update_id"], pdf["status"], pdf["score"]):
-            row = (int(u), int(i), None if pd.isna(st) else st, None if pd.isna(sc) else int(sc))
-            if best is None or _entry_order(*row) > _entry_order(*best):
-                best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and _entry_order(*old) >= _entry_order(*best)):
-        return
-    anime_id = int(key[1])
-    rows = [(anime_id, best[2], best[3], 1)]
-    if old is not None:
-        rows.append((anime_id, old[2], old[3], -1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["anime_id", "status", "score", "sign"]).astype({"score": "Int32"})
-
-
 def start_title_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-title status counts and vote histograms at ``table`` current.
 
-    Each (user, title) entry's grouped state remembers its current status and
-    score; a newer update moves the entry (-1 from the old status and score,
-    +1 to the new), an older one does nothing. A streaming sum per title turns
-    the moves into absolute counts, appended per micro-batch."""
-    ups = _updates(spark, landing, max_files_per_trigger).select(
-        "user_id", "anime_id", F.unix_micros("updated_at").alias("updated_us"), "update_id", "status", "score")
-    moves = ups.groupBy("user_id", "anime_id").applyInPandasWithState(
-        _entry_deltas, ENTRY_DELTA_SCHEMA, ENTRY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    The current update of each (user, title) entry is kept in the checkpoint
+    folder. A newer update moves the entry (-1 from the old status and score,
+    +1 to the new), an older one does nothing. Each micro-batch appends the sums
+    of its moves per title."""
+    ups = _updates(spark, landing, max_files_per_trigger).select("user_id", "anime_id", "updated_at", "update_id", "status", "score")
     sign = F.col("sign")
-    totals = moves.groupBy("anime_id").agg(
-        F.sum(sign).alias("n_entries"),
-        *[F.sum(F.when(F.col("status") == s, sign).otherwise(0)).alias(c) for s, c in STATUS_COLUMNS.items()],
-        *[F.sum(F.when(F.col("score") == v, sign).otherwise(0)).alias(f"v{v}") for v in range(1, 11)],
-        F.sum(F.when(F.col("score").isNotNull(), sign).otherwise(0)).alias("n_scored"),
-        F.sum(F.coalesce(F.col("score"), F.lit(0)) * sign).alias("score_sum"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table, batch_id)
+        moves = fold_batch(batch, f"{checkpoint}/entries", ["user_id", "anime_id"], batch_id)
+        append_batch(moves.groupBy("anime_id").agg(
+            F.sum(sign).alias("n_entries"),
+            *[F.sum(F.when(F.col("status") == s, sign).otherwise(0)).alias(c) for s, c in STATUS_COLUMNS.items()],
+            *[F.sum(F.when(F.col("score") == v, sign).otherwise(0)).alias(f"v{v}") for v in range(1, 11)],
+            F.sum(F.when(F.col("score").isNotNull(), sign).otherwise(0)).alias("n_scored"),
+            F.sum(F.coalesce(F.col("score"), F.lit(0)) * sign).alias("score_sum")), table, batch_id)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    return start(ups.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_title_counts_table(spark: SparkSession, table: str) -> DataFrame | None:
-    df = read_latest(spark, table, ["anime_id"])
+    df = read_sums(spark, table, ["anime_id"])
     if df is None:
         return None
     return df.select("anime_id", F.col("n_entries").cast("bigint"), *[F.col(c).cast("bigint") for c in STATUS_COLUMNS.values()],
