@@ -3,13 +3,9 @@ drops."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagtally.functions.parse import UNKNOWN
 from tagtally.operators.catalogue import CATALOGUE_COLUMNS, ingest_catalogue
@@ -17,7 +13,7 @@ from tagtally.operators.items import total_views
 from tagtally.operators.tags import floor_mean
 from tagtally.sources.tables import TITLE_ROW_SCHEMA
 from tagtally.streaming.common import landing_stream, start
-from tagtally.streaming.sink import append_batch, read_latest
+from tagtally.streaming.sink import append_batch, fold_batch, read_latest, read_sums
 
 
 def start_catalogue_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -45,63 +41,36 @@ def read_catalogue_table(spark: SparkSession, table: str) -> DataFrame | None:
     return None if df is None else df.select(*CATALOGUE_COLUMNS)
 
 
-DELTA_SCHEMA = "tag string, n bigint, views bigint, score_cents bigint, scored bigint"
-CRAWL_STATE_SCHEMA = "crawled_us bigint, drop_file string, tags array<string>, views bigint, score_cents bigint"
-
-
-def _crawl_deltas(unknown: str):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values(["crawled_us", "drop_file"], kind="stable").iloc[-1]
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) >= (int(new["crawled_us"]), new["drop_file"]):
-            return
-        rows = []
-        for sign, crawl in ((-1, old), (1, (int(new["crawled_us"]), new["drop_file"], list(new["tags"]),
-                                          int(new["views"]), None if pd.isna(new["score_cents"])
-                                          else int(new["score_cents"])))):
-            if crawl is None:
-                continue
-            _, _, tags, views, cents = crawl
-            for tag in tags:
-                if tag != unknown:
-                    rows.append((tag, sign, sign * views, 0 if cents is None else sign * cents,
-                                 0 if cents is None else sign))
-        state.update((int(new["crawled_us"]), new["drop_file"], list(new["tags"]), int(new["views"]),
-                      None if pd.isna(new["score_cents"]) else int(new["score_cents"])))
-        if rows:
-            yield pd.DataFrame(rows, columns=["tag", "n", "views", "score_cents", "scored"])
-    return step
-
-
 def start_tag_stats(spark: SparkSession, landing: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, trigger: dict | None = None,
                     unknown: str = UNKNOWN) -> StreamingQuery:
     """Keep tag statistics at ``table`` current while crawls stream in.
 
-    Per title, a grouped state holds its current crawl; a newer crawl emits
-    retractions of the old crawl's tag occurrences and additions for the new
-    one, and an older late crawl emits nothing. A streaming sum per tag turns
-    these deltas into absolute totals, which each micro-batch appends.
+    The current crawl of each title is kept in the checkpoint folder; a newer
+    crawl takes the old one's tag occurrences, views and score away and adds its
+    own, and an older late crawl changes nothing. Each micro-batch appends the
+    sums of these changes per tag.
     """
     crawls = ingest_catalogue(landing_stream(spark, landing, TITLE_ROW_SCHEMA, max_files_per_trigger)) \
         .filter(F.col("item_id").isNotNull()) \
-        .select("item_id", F.unix_micros("crawled_at").alias("crawled_us"), "drop_file", "tags", total_views().alias("views"),
+        .select("item_id", "crawled_at", "drop_file", "tags", total_views().alias("views"),
                 (F.col("score") * 100).cast("bigint").alias("score_cents"))
-    deltas = crawls.groupBy("item_id").applyInPandasWithState(
-        _crawl_deltas(unknown), DELTA_SCHEMA, CRAWL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    totals = deltas.groupBy("tag").agg(F.sum("n").alias("n_items"), F.sum("views").alias("views"),
-                                       F.sum("score_cents").alias("score_cents"), F.sum("scored").alias("scored"))
+    sign = F.col("sign")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table, batch_id)
+        moves = fold_batch(batch, f"{checkpoint}/crawls", ["item_id"], batch_id)
+        tags = moves.withColumn("tag", F.explode("tags")).where(F.col("tag") != unknown)
+        append_batch(tags.groupBy("tag").agg(
+            F.sum(sign).alias("n_items"), F.sum(sign * F.col("views")).alias("views"),
+            F.sum(sign * F.coalesce("score_cents", F.lit(0))).alias("score_cents"),
+            F.sum(F.when(F.col("score_cents").isNotNull(), sign).otherwise(0)).alias("scored")), table, batch_id)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    return start(crawls.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_tag_stats_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Tag statistics from the stored totals; tags no current crawl carries are gone."""
-    df = read_latest(spark, table, ["tag"])
+    df = read_sums(spark, table, ["tag"])
     if df is None:
         return None
     return df.filter(F.col("n_items") > 0).select(

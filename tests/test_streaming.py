@@ -148,6 +148,7 @@ def test_compaction_keeps_latest_rows(spark, scratch):
     sl.start_daily_status_updates,
     sv.start_stalled_viewers,
     sl.start_title_counts,
+    sc.start_tag_stats,
 ])
 def test_many_keys_pass_within_a_minute(spark, scratch, start):
     # 100,000 made-up updates or crawls, each with a key of its own.
