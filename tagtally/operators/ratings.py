@@ -59,9 +59,15 @@ def taste_profiles(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     tags = F.array_distinct(F.filter("tags", lambda t: t != UNKNOWN))
     tagged = catalogue.select(F.col("item_id").alias("anime_id"), tags.alias("tag_set")).where(F.size("tag_set") > 0)
     vocabulary = [r.tag for r in tagged.select(F.explode("tag_set").alias("tag")).distinct().orderBy("tag").collect()]
-    seen = ratings.select("user_id", "anime_id").distinct().join(tagged, "anime_id")
-    share = lambda tag: F.avg(F.array_contains("tag_set", tag).cast("double"))
-    return seen.groupBy("user_id").agg(F.count("*").alias("n_titles"), F.array(*map(share, vocabulary)).alias("profile"))
+    # Titles carry the places of their tags in the vocabulary, and place 0 for the title itself.
+    words = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
+    numbered = (tagged.select("anime_id", F.explode("tag_set").alias("tag")).groupBy("anime_id")
+                .agg(F.array_append(F.collect_list(F.array_position(words, F.col("tag")).cast("int")), F.lit(0)).alias("places")))
+    seen = ratings.select("user_id", "anime_id").distinct().join(numbered, "anime_id")
+    counts = seen.select("user_id", F.explode("places").alias("place")).groupBy("user_id", "place").agg(F.count("*").alias("n"))
+    users = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("found"))
+    share = lambda _, i: F.coalesce(F.col("found")[i + 1], F.lit(0)) / F.col("found")[0]
+    return users.select("user_id", F.col("found")[0].alias("n_titles"), F.transform(words, share).alias("profile"))
 
 
 def taste_segments(profiles: DataFrame, segments: int = 8) -> DataFrame:
@@ -73,7 +79,9 @@ def taste_segments(profiles: DataFrame, segments: int = 8) -> DataFrame:
     distinct = profiles.select("profile").distinct().limit(segments).count()
     if not distinct:
         return profiles.select("user_id", F.lit(1).alias("segment"), "n_titles", "profile")
-    points = profiles.select("*", array_to_vector("profile").alias("features"))
+    # The table may be one small file, but every pass over the users should keep all cores busy.
+    spread = profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "user_id")
+    points = spread.select("*", array_to_vector("profile").alias("features"))
     if distinct < segments:
         order = profiles.groupBy("profile").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "profile").collect()
         labelled = profiles.withColumn("cluster", F.array_position(F.array(*[F.array(*map(F.lit, r.profile)) for r in order]), F.col("profile")))

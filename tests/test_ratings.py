@@ -1,6 +1,8 @@
 """Adjusted scores against a dense least-squares solution, and taste segments
 against the rule that defines them."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -62,3 +64,14 @@ def test_few_profiles_are_segments_of_their_own(spark):
     assert {r.user_id: r.segment for r in found.collect()} == {i: 1 if i % 3 else 2 for i in range(10)}
     assert {r.segment: (r.n_users, r.profile) for r in ratings.segment_profiles(found).collect()} == {1: (6, [1.0, 0.0]), 2: (4, [0.5, 0.5])}
     assert ratings.taste_segments(profiles.where("false")).count() == 0
+
+
+def test_profiles_over_thousands_of_tags(spark):
+    # Made-up titles with five tags each, none of them shared.
+    titles = spark.range(400).selectExpr("id AS item_id", "transform(sequence(0, 4), i -> format_string('tag %04d', id * 5 + i)) AS tags")
+    seen = spark.range(800).selectExpr("id % 40 AS user_id", "id % 400 AS anime_id")
+    started = time.monotonic()
+    rows = ratings.taste_profiles(seen, titles).collect()
+    assert time.monotonic() - started < 15
+    assert all(r.n_titles == 10 and [i // 5 for i, x in enumerate(r.profile) if x == 0.1] == [t for t in range(r.user_id, 400, 40) for _ in range(5)] for r in rows)
+    assert len(rows) == 40
