@@ -159,3 +159,17 @@ def test_many_keys_pass_within_a_minute(spark, scratch, start):
     done = query.awaitTermination(60)
     query.stop()
     assert done and query.exception() is None
+
+
+def test_sessions_from_pieces_of_days(spark, scratch):
+    # Made-up updates of one user; the later micro-batches fall on days that the first has, too.
+    day = 24 * 60
+    parts = [[update(1, 10, 100, "Watching", 7, 0), update(2, 10, 100, "Watching", 7, 20 * day)],
+             [update(3, 10, 101, "Watching", 7, 60), update(4, 10, 100, "Watching", 7, 14 * day)], [update(5, 10, 102, "Watching", 7, 7 * day), update(1, 10, 100, "Watching", 7, 0)]]
+    for i, part in enumerate(parts):
+        land(spark, part, LIST_ENTRY_SCHEMA, f"{scratch}/landing/{i}")
+        query = sv.start_daily_activity(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/checkpoint")
+        run_to_end(query)
+        assert not query.lastProgress["stateOperators"]  # what a user once did takes no memory while the stream runs
+    got = sv.read_sessions(spark, f"{scratch}/table").collect()
+    assert [(r.n_updates, r.n_titles, (r.ended_at - r.started_at).days) for r in got] == [(5, 3, 20)]
