@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagtally.functions.parse import utc_date
 
 REGISTERS_LOG2 = 12
+TITLE_DAYS_PER_TASK = 200_000
 
 
 def daily_audience(feed: DataFrame) -> DataFrame:
@@ -31,8 +32,11 @@ def rolling_audience(daily: DataFrame, days: int = 28) -> DataFrame:
 
     Days without an update get a row without a sketch, so one window over a
     title's days serves all; a title has one row per day, however popular it is.
+    ``daily`` is a stored table. As quiet days multiply its rows, the tasks are cut
+    by their number and not by their size before that.
     """
     end = daily.agg(F.max("day").alias("end"))
+    daily = daily.repartition(daily.count() // TITLE_DAYS_PER_TASK + 1, "anime_id")
     following = F.lead("day").over(Window.partitionBy("anime_id").orderBy("day"))
     until = F.least(F.date_add("day", days - 1), F.coalesce(F.date_sub("following", 1), end.scalar()), end.scalar())
     every_day = daily.withColumn("following", following).select(

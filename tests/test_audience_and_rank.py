@@ -6,6 +6,7 @@ import datetime as dt
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagtally.operators import audience, next_title
 from tagtally.plans import list_jobs
@@ -81,3 +82,12 @@ def test_rank_of_the_given_titles(spark):
     want = dense_rank([(a[2], b[2], 1) for a, b in zip(done, done[1:]) if a[0] == b[0]])
     assert got.keys() == want.keys()
     assert all(got[n].rank_score == pytest.approx(s, rel=1e-3) for n, s in want.items())
+
+
+def test_tasks_are_cut_by_title_days(spark, monkeypatch):
+    # Made-up titles with one user on one day each, followed by 27 quiet days.
+    monkeypatch.setattr(audience, "TITLE_DAYS_PER_TASK", 100)
+    feed = spark.range(1000).selectExpr("id AS anime_id", "id AS user_id", "timestamp'2024-01-01' + make_interval(0, 0, 0, cast(id % 2 * 40 AS int)) AS updated_at")
+    rolling = audience.rolling_audience(publish(spark, audience.daily_audience(feed), "daily"))
+    tasks = rolling.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 11 and sum(r["count"] for r in tasks) == 500 * 28 + 500
