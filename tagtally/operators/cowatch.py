@@ -1,97 +1,133 @@
 """Titles completed by the same users.
 
 shared(A, B) is the number of users with a Completed entry for both A and B,
-i.e. the off-diagonal of M^T M for the user x title incidence matrix M.
-
-No user's pairs are enumerated, so a bulk importer whose list spans most of the
-catalogue costs no more than many short lists. Titles are cut into blocks and
-users into chunks. For a pair of title blocks, a task multiplies the incidence
-matrices of the two blocks (``X_p^T X_q``, a dense numpy product) chunk by chunk
-and adds the products up before it emits them; Spark sums what the tasks found.
-The matrices stay within about ``titles_per_block`` x ``users_per_chunk``, and as
-the number of tasks is bounded, so is the number of partial counts of a title pair,
-however many users there are.
+i.e. the off-diagonal of M^T M for the sparse user x title incidence matrix M.
+
+Titles are cut into blocks, and one task finds all partners of a block's titles. It
+gets the block's own completions, and the whole lists of the users they belong to,
+sorted by title, so that it can count one partner after the other. As a title's
+partners are all counted in one task, only the best of them leave it: the pairs, far
+more than the completions, are never shuffled or stored. A list is copied once for
+each block that it touches: once per title at most, and once per block if a bulk
+importer's list spans most of the catalogue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.operators.ranking import top_k_per_group
 from tagtally.session import checkpoint_root
 
 PAIR_SCHEMA = "a bigint, b bigint, shared bigint"
+TOP_SCHEMA = "anime_id bigint, rank int, other_id bigint, shared_users bigint"
+COMPLETIONS_PER_BLOCK = 1 << 22
+
+
+def _count_pairs(own: pd.DataFrame, batches: Iterator[pd.DataFrame], pairs_at_once: int) -> Iterator[pd.DataFrame]:
+    """The pairs of ``own`` titles (a) with the titles of ``batches`` (b), which come in ascending order; all
+    pairs of one b are in one frame."""
+    own = own.sort_values("user_id")
+    users, first, n_own = np.unique(own["user_id"].to_numpy(), return_index=True, return_counts=True)
+    titles, title_at = np.unique(own["anime_id"].to_numpy(), return_inverse=True)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        others, other_at = np.unique(rows["anime_id"].to_numpy(), return_inverse=True)
+        user_at = np.searchsorted(users, rows["user_id"].to_numpy())
+        n = n_own[user_at]
+        at = np.arange(n.sum()) + np.repeat(first[user_at] - np.cumsum(n) + n, n)
+        pairs, shared = np.unique(title_at[at] * len(others) + np.repeat(other_at, n), return_counts=True)
+        found = pd.DataFrame({"a": titles[pairs // len(others)], "b": others[pairs % len(others)], "shared": shared})
+        return found[found["a"] != found["b"]]
+
+    def pairs_of(rows: pd.DataFrame) -> np.ndarray:
+        return n_own[np.searchsorted(users, rows["user_id"].to_numpy())]
+
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += pairs_of(batch).sum()
+        if n_held < pairs_at_once:
+            continue
+        rows = pd.concat(held)
+        title, n_pairs, done = rows["anime_id"].to_numpy(), np.append(0, np.cumsum(pairs_of(rows))), 0
+        for end in (np.flatnonzero(title[1:] != title[:-1]) + 1).tolist():  # the last title may go on in the next batch
+            if n_pairs[end] - n_pairs[done] >= pairs_at_once:
+                yield count(rows[done:end])
+                done = end
+        held, n_held = [rows[done:]], n_pairs[-1] - n_pairs[done]
+    yield count(pd.concat(held))
+
+
+def _best_partners(found: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The k partners with the largest counts for each title, ties by ascending b, from pairs in ascending order of b."""
+    held, n_held, n_best, least = [], 0, 0, pd.Series(dtype="int64")
+
+    def best_of(pairs: pd.DataFrame) -> pd.DataFrame:
+        pairs = pairs.iloc[np.lexsort((pairs["b"], -pairs["shared"], pairs["a"]))]
+        rank = pairs.groupby("a").cumcount() + 1
+        return pairs.assign(rank=rank)[rank <= k]
+
+    for pairs in found:
+        # Of equal counts the earlier b stays, so a pair must exceed the k-th count of its title.
+        held.append(pairs[pairs["shared"].to_numpy() > least.reindex(pairs["a"], fill_value=0).to_numpy()])
+        n_held += len(held[-1])
+        if n_held > 2 * n_best:
+            best = best_of(pd.concat(held))
+            least = best[best["rank"] == k].set_index("a")["shared"]
+            held, n_held, n_best = [best], len(best), len(best)
+    best = best_of(pd.concat(held))
+    yield pd.DataFrame({"anime_id": best["a"], "rank": best["rank"], "other_id": best["b"],
+                        "shared_users": best["shared"]})
+
+
+def _by_block(completed: DataFrame, titles_per_block: int, pairs_at_once: int, most_tasks: int,
+              use: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``use`` applied to the pairs of each block of titles."""
+    # The block sizing and both sides of the pairs read this table; a reliable checkpoint computes it once.
+    checkpoint_root(completed.sparkSession)
+    completed = completed.select("user_id", "anime_id").dropna().checkpoint()
+    titles, n = completed.agg(F.count_distinct("anime_id"), F.count(F.lit(1))).first()
+    n_blocks = min(max(titles // titles_per_block, n // COMPLETIONS_PER_BLOCK) + 1, most_tasks)
+
+    placed = completed.withColumn("block", F.pmod(F.xxhash64("anime_id"), F.lit(n_blocks)).cast("int"))
+    own = placed.withColumn("partner", F.lit(False))
+    partners = (placed.repartition(n_blocks, "user_id")
+                .withColumn("blocks", F.collect_set("block").over(Window.partitionBy("user_id")))
+                .select("user_id", "anime_id", F.explode("blocks").alias("block"), F.lit(True).alias("partner")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch[~batch["partner"]])
+            if batch["partner"].any():
+                yield from use(_count_pairs(pd.concat(held), chain([batch[batch["partner"]]], batches), pairs_at_once))
+
+    return (own.unionByName(partners).repartitionById(n_blocks, "block").sortWithinPartitions("partner", "anime_id")
+            .select("user_id", "anime_id", "partner").mapInPandas(run, schema))
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[int, int, int], pd.DataFrame]]:
-    """Each pair of blocks with one user chunk after the other, from sorted rows in batches cut anywhere."""
-    pieces = ((key, rows) for batch in batches for key, rows in batch.groupby(["p", "q", "chunk"]))
-    for key, parts in groupby(pieces, lambda piece: piece[0]):
-        yield key, pd.concat([rows for _, rows in parts])
-
-
-def _block_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for (p, q), chunks in groupby(_runs(batches), lambda run: run[0][:2]):
-        places: tuple[dict, dict] = ({}, {})  # of the titles of both blocks in the sums
-        sums = np.zeros((0, 0), dtype=np.int64)
-        for _, rows in chunks:
-            users, user_at = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
-            found, matrices = [], []
-            for block, place in zip((p, q), places):
-                own = rows["block"].to_numpy() == block
-                titles, title_at = np.unique(rows["anime_id"].to_numpy()[own], return_inverse=True)
-                x = np.zeros((len(users), len(titles)), dtype=np.float32)
-                x[user_at[own], title_at] = 1.0
-                matrices.append(x)
-                found.append([place.setdefault(t, len(place)) for t in titles.tolist()])
-            sums = np.pad(sums, [(0, len(place) - n) for place, n in zip(places, sums.shape)])
-            sums[np.ix_(*found)] += (matrices[0].T @ matrices[1]).astype(np.int64)
-        i, j = np.nonzero(sums)
-        a, b = (np.fromiter(place, dtype=np.int64, count=len(place))[at] for place, at in zip(places, (i, j)))
-        keep = a < b if p == q else np.ones(len(a), dtype=bool)
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": sums[i, j]})[keep]
-
-
-def shared_completions(completed: DataFrame, titles_per_block: int = 2048, users_per_chunk: int = 2048,
+def shared_completions(completed: DataFrame, titles_per_block: int = 16384, pairs_at_once: int = 1 << 18,
                        most_tasks: int = 4096) -> DataFrame:
     """Unordered title pairs (a < b) with their number of shared users, from
     distinct (user_id, anime_id) completions.
 
-    There are up to ``most_tasks`` tasks, or one for each pair of title blocks if these are more.
+    A task counts the partners of about ``titles_per_block`` titles, ``pairs_at_once`` or those of one partner
+    at a time. There are up to ``most_tasks`` tasks.
     """
-    # The block sizing and the products read this table; a reliable checkpoint computes it once.
-    checkpoint_root(completed.sparkSession)
-    completed = completed.select("user_id", "anime_id").checkpoint()
-    titles, users = completed.agg(F.count_distinct("anime_id"), F.count_distinct("user_id")).first()
-    n_blocks, n_chunks = titles // titles_per_block + 1, users // users_per_chunk + 1
-    n_pairs = n_blocks * (n_blocks + 1) // 2
-    n_parts = min(n_chunks, max(1, most_tasks // n_pairs))
-
-    p, q = F.least("block", "other"), F.greatest("block", "other")
-    spread = (completed.withColumn("block", F.pmod(F.xxhash64("anime_id"), F.lit(n_blocks)))
-              .withColumn("chunk", F.pmod(F.xxhash64("user_id"), F.lit(n_chunks)))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-              .select("user_id", "anime_id", "block", "chunk", p.alias("p"), q.alias("q")))
-    pair = F.floor(F.col("q") * (F.col("q") + 1) / 2) + F.col("p")
-    task = (pair * n_parts + F.col("chunk") % n_parts).cast("int")
-    products = (spread.repartitionById(n_pairs * n_parts, task).sortWithinPartitions("p", "q", "chunk")
-                .mapInPandas(_block_products, PAIR_SCHEMA))
-    return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-
-def co_watched_titles(state: DataFrame, k: int = 10) -> DataFrame:
+    return _by_block(completed, titles_per_block, pairs_at_once, most_tasks,
+                     lambda found: (pairs[pairs["a"] < pairs["b"]] for pairs in found), PAIR_SCHEMA)
+
+
+def co_watched_titles(state: DataFrame, k: int = 10, titles_per_block: int = 16384, pairs_at_once: int = 1 << 18,
+                      most_tasks: int = 4096) -> DataFrame:
     """For each title, the k other titles most often completed by the same
-    users (ties by ascending id), from the current list state."""
+    users (ties by ascending id), from the current list state. The sizes are those of ``shared_completions``."""
     completed = state.filter(F.col("status") == "Completed").select("user_id", "anime_id").distinct()
-    pairs = shared_completions(completed)
-    both = pairs.select(F.col("a").alias("anime_id"), F.col("b").alias("other_id"), "shared") \
-        .unionByName(pairs.select(F.col("b").alias("anime_id"), F.col("a").alias("other_id"), "shared"))
-    top = top_k_per_group(both.withColumnRenamed("shared", "shared_users"), ["anime_id"], "shared_users",
-                          ["other_id"], k)
-    return top.select("anime_id", "rank", "other_id", F.col("shared_users").cast("bigint"))
+    return _by_block(completed, titles_per_block, pairs_at_once, most_tasks,
+                     lambda found: _best_partners(found, k), TOP_SCHEMA)

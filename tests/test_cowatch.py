@@ -38,3 +38,26 @@ def test_top_partners_order_and_symmetry(spark):
     state = spark.createDataFrame(rows, "user_id bigint, anime_id bigint, update_id bigint, status string")
     got = [(r.anime_id, r.rank, r.other_id, r.shared_users) for r in co_watched_titles(state).collect()]
     assert sorted(got) == [(10, 1, 11, 2), (10, 2, 12, 1), (11, 1, 10, 2), (12, 1, 10, 1)]
+
+
+def test_best_partners_over_several_blocks_and_pieces(spark):
+    rng = random.Random(8)
+    pairs = {(u, rng.randrange(50)) for u in range(60) for _ in range(rng.randrange(1, 9))} | {(99, a) for a in range(50)}
+    counts = brute(pairs)
+    partners = {}
+    for (a, b), n in counts.items():
+        partners.setdefault(a, []).append((-n, b))
+        partners.setdefault(b, []).append((-n, a))
+    want = sorted((a, i + 1, b, -n) for a, found in partners.items() for i, (n, b) in enumerate(sorted(found)[:3]))
+    state = spark.createDataFrame([(*p, "Completed") for p in sorted(pairs)], "user_id bigint, anime_id bigint, status string")
+    for sizes in ((8, 5), (8, 10 ** 6), (1000, 40)):
+        assert sorted(tuple(r) for r in co_watched_titles(state, 3, *sizes).collect()) == want, sizes
+
+
+def test_only_the_best_partners_leave_a_task(spark):
+    # Made-up lists: five users with the same 400 titles make 79,800 pairs.
+    rows = [(u, a, "Completed") for u in range(5) for a in range(400)]
+    top = co_watched_titles(spark.createDataFrame(rows, "user_id bigint, anime_id bigint, status string"), 2, 50)
+    assert top.count() == 800
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInPandas")]
