@@ -4,8 +4,11 @@ aggregates for the regression, blocked ALS for the factorisation)."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -111,35 +114,91 @@ def _fit_factorisation(ratings: DataFrame, rank: int, max_iter: int, reg: float,
     return als.fit(residual), mean, bias
 
 
+def _best_titles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The k unseen titles with the largest products for each user, from rows of users followed by rows of titles,
+    those with the longest factors first. A product is at most the length of both factors multiplied, so users whose
+    k-th product is above this are done."""
+    def factors(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["features"].flatten().to_numpy().reshape(rows.num_rows, -1)
+
+    held, n_titles, best = [], 0, None
+    for batch in batches:
+        is_user = pc.is_valid(batch["user"])
+        if pc.any(is_user).as_py():
+            held.append(batch.filter(is_user))
+        titles = batch.filter(pc.is_valid(batch["item"]))
+        if not held or not titles.num_rows:
+            continue
+        if best is None:
+            users = np.concatenate([rows["user"].to_numpy() for rows in held])
+            of_users = np.concatenate([factors(rows) for rows in held])
+            lengths = np.linalg.norm(of_users, axis=1)
+            n_seen = np.concatenate([pc.list_value_length(rows["seen"]).to_numpy() for rows in held])
+            seen = np.repeat(np.arange(len(users)) << 32, n_seen)
+            seen = np.sort(seen + np.concatenate([rows["seen"].flatten().to_numpy() for rows in held]))
+            best, items = np.full((len(users), k), -np.inf, np.float32), np.full((len(users), k), -1, np.int64)
+        ids, of_titles, start = titles["item"].to_numpy(), factors(titles), 0
+        while start < len(ids):
+            end = start + min(max(n_titles, 64), 2048)  # few at first, as all of them are candidates
+            piece, piece_ids = of_titles[start:end], ids[start:end]
+            start, n_titles = end, n_titles + len(piece)
+            longest = np.linalg.norm(piece, axis=1).max() * 1.0001  # room for rounding
+            active = np.flatnonzero(lengths * longest > best[:, -1])
+            for some in np.split(active, range(512, len(active), 512)):
+                products = of_users[some] @ piece.T
+                row, column = np.nonzero(products > best[some, -1:])
+                user, item, product = some[row], piece_ids[column].astype(np.int64), products[row, column]
+                key = (user << 32) + item
+                at = np.searchsorted(seen, key)
+                new = seen[np.minimum(at, len(seen) - 1)] != key
+                changed = np.unique(user[new])
+                user = np.concatenate([np.repeat(changed, k), user[new]])
+                item = np.concatenate([items[changed].ravel(), item[new]])
+                product = np.concatenate([best[changed].ravel(), product[new]])
+                order = np.lexsort((item, -product, user))
+                top = order[(np.searchsorted(user[order], changed)[:, None] + np.arange(k)).ravel()]
+                best[changed], items[changed] = product[top].reshape(-1, k), item[top].reshape(-1, k)
+    if best is not None:
+        row, column = np.nonzero(items >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(users[row]), pa.array(items[row, column].astype(np.int32)),
+                                          pa.array(best[row, column])], ["user", "item", "product"])
+
+
+def best_unseen(user_factors: DataFrame, title_factors: DataFrame, seen: DataFrame, k: int,
+                most_copies: int = 32, users_per_group: int = 1 << 18) -> DataFrame:
+    """For each user the k titles with the largest factor product that are not in ``seen`` (user, item).
+
+    The factors are tables of (id, features). Users are cut into up to ``most_copies`` groups, or more if a group
+    would exceed ``users_per_group``; a task reads all titles for its group, but stops once no product can be
+    large enough. Of titles with equal products at the end of a user's list, any may be left out.
+    """
+    n_users = user_factors.count()
+    n_groups = max(min(n_users // 1024 + 1, most_copies), n_users // users_per_group)
+    lists = seen.groupBy(F.col("user").alias("id")).agg(F.collect_set("item").alias("seen"))
+    users = user_factors.join(lists, "id").select(
+        F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int").alias("group"), F.col("id").alias("user"),
+        F.lit(None).cast("int").alias("item"), "features", "seen", F.lit(None).cast("double").alias("length"))
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    titles = title_factors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group"), F.lit(None).cast("int").alias("user"),
+        F.col("id").alias("item"), "features", F.lit(None).cast("array<int>").alias("seen"), length.alias("length"))
+    return (users.unionByName(titles).repartitionById(n_groups, "group")
+            .sortWithinPartitions(F.col("length").desc_nulls_first(), "item").select("user", "item", "features", "seen")
+            .mapInArrow(lambda batches: _best_titles(batches, k), "user int, item int, product float"))
+
+
 def user_title_recommendations(state: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
                                reg: float = 0.5, user_shrink: float = 20.0, seed: int = 7) -> DataFrame:
     """Ten unseen titles per user from an ALS factorisation of list scores.
 
     Ids are mapped to dense integers for ALS. A user's seen titles are every
-    title on the list. ALS ranks all titles per user inside its blocked scorer;
-    asking for k + (titles seen) candidates guarantees k unseen ones remain
-    after removing seen titles. Users are grouped into tiers of similar list
-    length so a bulk importer's long list does not raise the candidate count
-    for everyone else. ``predicted`` is mean + user bias + factor product.
+    title on the list; all others are ranked by ``best_unseen``.
+    ``predicted`` is mean + user bias + factor product.
     """
     indexed, users, titles = _indexed_ratings(state)
     ratings = indexed.filter(F.col("score").isNotNull()).select("user", "item", F.col("score").cast("double").alias("rating"))
     model, mean, bias = _fit_factorisation(ratings, rank, max_iter, reg, user_shrink, seed)
-    seen = indexed.select("user", "item")
-    sizes = seen.groupBy("user").agg(F.count(F.lit(1)).alias("n_seen"))
-    tiered = sizes.withColumn("tier", F.ceil(F.log2(F.col("n_seen") + k)).cast("int"))
-    # One small row per tier (at most log2 of the catalogue size) reaches the driver.
-    tiers = [r[0] for r in tiered.select("tier").distinct().collect()]
-    parts = []
-    for tier in sorted(tiers):
-        tier_users = tiered.filter(F.col("tier") == tier).select("user")
-        recs = model.recommendForUserSubset(tier_users, int(math.pow(2, tier)))
-        parts.append(recs.select("user", F.explode("recommendations").alias("r"))
-                     .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("product")))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    unseen = candidates.join(seen, ["user", "item"], "left_anti")
+    unseen = best_unseen(model.userFactors, model.itemFactors, indexed.select("user", "item"), k)
     title_ids = titles.select(F.col("item").alias("_item"), F.col("anime_id").alias("_anime_id"))
     user_ids = users.select(F.col("user").alias("_user"), F.col("user_id").alias("_user_id"))
     named = unseen.join(title_ids, F.col("item") == F.col("_item")).select(

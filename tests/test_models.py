@@ -70,3 +70,23 @@ def test_recommender_beats_the_mean_on_held_out_scores(spark):
     r = recommendation_holdout(list_jobs.state(spark, f"{data_dir()}/sf0.01")).first()
     assert r.n_test > 500
     assert r.rmse < r.baseline_rmse
+
+
+def test_best_unseen_equals_all_products(spark):
+    # Made-up factors; one user has seen all titles but three, one has seen none, one has factors of length 0.
+    import numpy as np
+    from tagtally.operators.models import best_unseen
+    rng = np.random.default_rng(4)
+    of_users, of_titles = rng.normal(size=(40, 3)).astype("float32"), rng.normal(size=(700, 3)).astype("float32")
+    of_users[7] = 0
+    seen = {(u, i) for u in range(2, 40) for i in rng.choice(700, 30).tolist()} | {(0, i) for i in range(697)} | {(1, 5)}
+    schema = "id int, features array<float>"
+    users, titles = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], schema) for x in (of_users, of_titles))
+    rows = best_unseen(users, titles, spark.createDataFrame(sorted(seen), "user int, item int"), 5, 4, 15).collect()
+    products = of_users @ of_titles.T
+    for u in range(40):
+        got = {r.item: r.product for r in rows if r.user == u}
+        want = sorted((-products[u, i] for i in range(700) if (u, i) not in seen))[:5]
+        assert len(got) == len(want) and not any((u, i) in seen for i in got), u
+        assert np.allclose(sorted(-p for p in got.values()), want, atol=1e-5), u
+        assert all(abs(products[u, i] - p) < 1e-5 for i, p in got.items()), u
